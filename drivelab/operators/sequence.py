@@ -40,6 +40,7 @@ def previous_row(
     within: Sequence[str] = (),
     block: int = DEFAULT_BLOCK,
     out: str = "prev",
+    position: str | None = None,
 ) -> DataFrame:
     """Add struct column ``out`` holding ``values`` of the previous row.
 
@@ -47,7 +48,10 @@ def previous_row(
     ``segment``), each group of rows sharing those columns is its own
     sequence.  ``out`` is null on the first row of a sequence; a null value in
     the previous row stays null inside the struct.  Rows tied on the whole
-    order must be identical, which makes the result deterministic.
+    order must be identical, which makes the result deterministic as a
+    multiset.  ``position`` names an optional column that orders such tied
+    copies consistently with ``out``: among copies, the one with the lower
+    position is the one whose previous row comes first.
     """
     segment, ties, within = list(segment), list(ties), list(within)
     if not set(within) <= set(segment):
@@ -61,6 +65,8 @@ def previous_row(
         .withColumn("__in", F.lag(packed).over(w))
         .withColumn("__last", F.lead(F.lit(1)).over(w).isNull())
     )
+    if position:
+        rows = rows.withColumn(position, F.row_number().over(w))
     tails = rows.where(F.col("__last")).select(*seg_keys, packed.alias("__tail"))
     carry = _previous_tail(tails, seg_keys, within)
     return (

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivelab.config import StudyConfig
 from drivelab.functions.columns import field_bucket_label, flag, sum_or_zero
@@ -46,6 +47,14 @@ ROLL_UP_COLUMNS = (
 
 DRIVE_TABLE_COLUMNS = (*ROLL_UP_COLUMNS, "first_series_success", "BD_drive", "first_play", "drive_result")
 
+_STRINGS = {"game_id", "starting_position", "BD_drive", "first_play", "drive_result"}
+_INTS = {"drive", "drive_start_quarter", "drive_first_downs", "drive_ended_with_score", "touchdown_on_drive",
+         "first_series_success", *[f"first_play_{v}" for v in FIRST_PLAY_VALUES]}
+DRIVE_TABLE_SCHEMA = T.StructType([
+    T.StructField(c, T.StringType() if c in _STRINGS else T.IntegerType() if c in _INTS else T.LongType())
+    for c in DRIVE_TABLE_COLUMNS
+])
+
 
 def play_order() -> Column:
     """Sort key of plays inside one game_id: later plays compare greater."""
@@ -130,8 +139,14 @@ def big_play_triggers(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> Dat
     )
 
 
-def roll_up(flagged: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Collapse flagged qualifying plays into one row per drive key."""
+def roll_up(flagged: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict | None = None) -> DataFrame:
+    """Collapse flagged qualifying plays into one row per drive key.
+
+    ``extras`` maps further output names to aggregate expressions computed in
+    the same pass (for example the first play's type or the drive length), so
+    per-drive facts never need a second scan and join.
+    """
+    extras = dict(extras or {})
     order = play_order()
     turnover = F.when((F.col("interception") == 1) | (F.col("fumble_lost") == 1), 1).otherwise(0)
     trigger_sums = {
@@ -145,11 +160,12 @@ def roll_up(flagged: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
         sum_or_zero(F.col("safety")).alias("safety_on_drive"),
         F.count_if(F.col("field_goal_result") == "made").alias("made_field_goal_on_drive"),
         sum_or_zero(F.col("touchdown")).alias("__td"),
+        *[e.alias(n) for n, e in extras.items()],
     )
     return agg.withColumn(
         "touchdown_on_drive",
         F.when((F.col("__td") == 1) & (F.col("defensive_touchdown_on_drive") == 0), 1).otherwise(0),
-    ).select(*ROLL_UP_COLUMNS)
+    ).select(*ROLL_UP_COLUMNS, *extras)
 
 
 def drive_roll_up(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
@@ -157,7 +173,12 @@ def drive_roll_up(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFra
 
 
 def classify_drives(rolled: DataFrame) -> DataFrame:
-    """Cohort, first-series success, first-play class and drive result; then drop incomplete drives."""
+    """Cohort, first-series success, first-play class and drive result; then drop incomplete drives.
+
+    Columns beyond the roll-up's own are carried along and do not take part
+    in the null check.
+    """
+    extras = [c for c in rolled.columns if c not in ROLL_UP_COLUMNS]
     c = F.col
     y = c("first_play_yards_gained")
     first_play = (
@@ -188,30 +209,32 @@ def classify_drives(rolled: DataFrame) -> DataFrame:
         "BD_drive": F.when(bd, "BD_Drive").otherwise("NBD_Drive"),
         "first_play": first_play,
         "drive_result": drive_result,
-    }).select(*DRIVE_TABLE_COLUMNS).dropna(how="any")
+    }).select(*DRIVE_TABLE_COLUMNS, *extras).dropna(how="any", subset=list(DRIVE_TABLE_COLUMNS))
 
 
-def drive_table(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """The classified drive table built from typed pro plays."""
-    return classify_drives(drive_roll_up(plays, cfg))
+def drive_table(plays: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict | None = None) -> DataFrame:
+    """The classified drive table built from typed pro plays.
 
-
-def drive_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Qualifying plays with their drive key, for per-drive facts beyond the roll-up."""
-    return qualifying_plays_full(plays, cfg)
+    ``extras`` adds per-drive aggregates over the drive's qualifying plays
+    (see ``roll_up``); ``drive_extras`` names the common ones.
+    """
+    return classify_drives(roll_up(with_triggers(qualifying_plays_full(plays, cfg), cfg), cfg, extras))
 
 
-def first_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Per drive key: the season and play_type of its earliest qualifying play."""
+def drive_extras(*names: str) -> dict:
+    """Named per-drive aggregates: season and play_type of the first play, plays, yards."""
     order = play_order()
-    return qualifying_plays_full(plays, cfg).groupBy(*DRIVE_KEYS).agg(
-        F.min_by("season", order).alias("season"),
-        F.min_by("play_type", order).alias("play_type"),
-    )
+    known = {
+        "season": F.min_by("season", order),
+        "play_type": F.min_by("play_type", order),
+        "plays": F.count(F.lit(1)),
+        "yards": sum_or_zero(F.col("yards_gained")),
+    }
+    return {n: known[n] for n in names}
 
 
 __all__ = [
     "DRIVE_KEYS", "DRIVE_TABLE_COLUMNS", "ROLL_UP_COLUMNS", "PRO_ORDER",
     "eligible_plays", "drive_starts", "qualifying_plays", "qualifying_plays_full", "with_triggers",
-    "big_play_triggers", "roll_up", "drive_roll_up", "classify_drives", "drive_table", "first_plays",
+    "big_play_triggers", "roll_up", "drive_roll_up", "classify_drives", "drive_table", "drive_extras",
 ]

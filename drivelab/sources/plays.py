@@ -97,3 +97,23 @@ def append_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def write_tsv(df: DataFrame, path: str) -> None:
+    """Tab-separated text with one header line, null as an empty field, strings verbatim.
+
+    Replaces whatever was at ``path``.  Each task writes its own part file
+    with the header, so a spreadsheet can open any part on its own.
+    """
+    (df.write.mode("overwrite")
+       .option("sep", "\t").option("header", True)
+       .option("nullValue", "").option("emptyValue", "")
+       .option("quoteAll", False).option("escapeQuotes", False).option("quote", "\u0000")
+       .csv(path))
+
+
+def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read files written by ``write_tsv`` with the given schema."""
+    return (spark.read.schema(schema)
+            .option("sep", "\t").option("header", True).option("quote", "\u0000")
+            .csv(path))
