@@ -9,6 +9,7 @@ overwrite semantics, so a rerun after a failure replaces its output.
 
 from __future__ import annotations
 
+import datetime as _dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 
 from drivelab.config import StudyConfig
 from drivelab.plans import analyses as A
+from drivelab.plans import audits as AU
+from drivelab.plans import corrections as C
 from drivelab.plans import drives as D
 from drivelab.plans import profiles as P
+from drivelab.plans import stats as ST
 from drivelab.plans import turnovers as T
 from drivelab.session import output_path
 from drivelab.sources import plays as S
@@ -286,3 +290,141 @@ def approx_yards_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return P.approx_quantiles(plays, "yards_gained", ["season", "play_type"], (0.05, 0.25, 0.5, 0.75, 0.95),
                               "plays")
+
+
+# --- corrections -----------------------------------------------------------
+
+def play_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.read_play_updates(spark, _path(data_dir, "pro_play_updates"))
+
+
+def raw_pro_plays(spark: SparkSession, data_dir: str, seasons=None) -> DataFrame:
+    return S.read_raw_pro_plays(spark, _path(data_dir, "pro_plays"), seasons)
+
+
+def games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.read_games(spark, _path(data_dir, "pro_games"))
+
+
+def latest_correction_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.latest_correction_per_play(play_updates(spark, data_dir))
+
+
+def upsert_play_corrections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the corrections into the raw play table, write it, and read it back."""
+    out = out or output_path(spark, "corrected_pro_plays")
+    merged = C.apply_corrections(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir))
+    S.write_by_season(merged, out)
+    return S.read_by_season(spark, out, SC.RAW_PRO_PLAYS)
+
+
+def plays_as_of(spark: SparkSession, data_dir: str, moment: str = "2015-01-01 00:00:00") -> DataFrame:
+    return C.as_of(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir),
+                   _dt.datetime.fromisoformat(moment))
+
+
+def correction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.correction_conflicts(play_updates(spark, data_dir))
+
+
+def corrected_drive_result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    corrected = C.apply_corrections(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir))
+    plays = S.type_pro_plays(corrected.where(F.col("season").isin(list(S.PRO_SEASONS))))
+    return A.drive_result_distribution(D.drive_table(plays))
+
+
+# --- feed audits -----------------------------------------------------------
+
+def play_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.play_order_audit(raw_pro_plays(spark, data_dir))
+
+
+def duplicate_play_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.duplicate_play_rows(raw_pro_plays(spark, data_dir))
+
+
+def drive_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.drive_attribute_conflicts(pro_plays(spark, data_dir, None))
+
+
+def college_drive_start_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.college_drive_start_conflicts(college_plays(spark, data_dir, None))
+
+
+def orphan_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Split plays into a quarantine of orphans and a checked table; return the orphan counts.
+
+    The split is written once and both tables are read from it, so the join
+    with the schedule runs once.
+    """
+    out = out or output_path(spark, "orphan_check")
+    marked_path = posixpath.join(out, "marked")
+    AU.mark_orphans(raw_pro_plays(spark, data_dir), games(spark, data_dir)).write.mode("overwrite").parquet(marked_path)
+    marked = spark.read.parquet(marked_path)
+    quarantine = marked.where(F.col("orphan_reason").isNotNull()).drop("orphan_reason")
+    checked = marked.where(F.col("orphan_reason").isNull()).drop("orphan_reason")
+    quarantine.write.mode("overwrite").parquet(posixpath.join(out, "quarantine"))
+    S.write_by_season(checked, posixpath.join(out, "checked_pro_plays"))
+    return AU.orphan_summary(marked)
+
+
+def schedule_play_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.schedule_play_coverage(pro_plays(spark, data_dir, None), games(spark, data_dir))
+
+
+def late_arriving_plays(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    return AU.late_arriving_plays(raw_pro_plays(spark, data_dir), games(spark, data_dir), days)
+
+
+def numeric_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.numeric_value_audit(raw_pro_plays(spark, data_dir))
+
+
+def play_type_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.play_type_spelling_report(raw_pro_plays(spark, data_dir))
+
+
+def validate_play_feed(spark: SparkSession, data_dir: str, max_bad_share: float = 0.5,
+                       out: str | None = None) -> DataFrame:
+    """Quarantine rows that break the order key or typing, write the rest, and count bad rows per rule.
+
+    Raises ``ValueError`` when more than ``max_bad_share`` of the rows are bad,
+    after writing both tables so the quarantine can be inspected.
+    """
+    out = out or output_path(spark, "validated")
+    checked_path = posixpath.join(out, "checked")
+    AU.validate_plays(raw_pro_plays(spark, data_dir)).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    bad = F.size("rules") > 0
+    checked.where(bad).write.mode("overwrite").parquet(posixpath.join(out, "quarantine"))
+    S.write_by_season(checked.where(~bad).drop("rules"), posixpath.join(out, "valid_pro_plays"))
+    totals = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
+    if totals.n and totals.bad / totals.n > max_bad_share:
+        raise ValueError(f"{totals.bad} of {totals.n} play rows failed validation (limit {max_bad_share:.0%})")
+    return AU.rule_counts(checked)
+
+
+# --- statistics ------------------------------------------------------------
+
+def fisher_exact_cohort_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.fisher_exact(spark, _drives(spark, data_dir), A.scoring_hit())
+
+
+def permutation_test_cohort_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.permutation_test(spark, _drives(spark, data_dir), A.scoring_hit())
+
+
+def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.bootstrap_lift(spark, _drives(spark, data_dir), A.scoring_hit())
+
+
+def drive_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.logistic_score_model(spark, _drives(spark, data_dir), A.scoring_hit())
+
+
+def cohort_rate_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.two_proportion_ztest(_drives(spark, data_dir), A.scoring_hit())
+
+
+def stratified_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.mantel_haenszel_odds_ratio(_drives(spark, data_dir), A.scoring_hit())
