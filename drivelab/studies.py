@@ -10,6 +10,7 @@ overwrite semantics, so a rerun after a failure replaces its output.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from drivelab.plans import turnovers as T
 from drivelab.session import output_path
 from drivelab.sources import plays as S
 from drivelab.sources import schemas as SC
+from drivelab.streaming import feeds as SF
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -428,3 +430,68 @@ def cohort_rate_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.mantel_haenszel_odds_ratio(_drives(spark, data_dir), A.scoring_hit())
+
+
+# --- streaming -------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    # Progress is kept per source folder, so two feeds never share a checkpoint.
+    tag = hashlib.sha1(posixpath.normpath(data_dir).encode()).hexdigest()[:12]
+    return output_path(spark, "streams", tag, *parts)
+
+
+def _landed(spark: SparkSession, data_dir: str, typed: bool) -> DataFrame:
+    name = "typed_plays" if typed else "raw_plays"
+    return SF.land_plays(spark, _path(data_dir, "pro_plays"), _stream_dir(spark, data_dir, name, "table"),
+                         _stream_dir(spark, data_dir, name, "checkpoint"), typed=typed)
+
+
+def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SF.merge_corrections(spark, _path(data_dir, "pro_play_updates"),
+                                _stream_dir(spark, data_dir, "corrections", "state"),
+                                _stream_dir(spark, data_dir, "corrections", "checkpoint"))
+
+
+def streaming_play_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the pro play feed continuously as a typed table partitioned by season."""
+    return _landed(spark, data_dir, typed=True)
+
+
+def streaming_drive_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drive-result shares over every play landed so far by the streaming ingest."""
+    return A.drive_result_distribution(D.drive_table(_landed(spark, data_dir, typed=True)))
+
+
+def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed plays with every correction received so far applied, latest correction winning."""
+    return C.apply_corrections(_landed(spark, data_dir, typed=False), _winners(spark, data_dir))
+
+
+def daily_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    arrivals = SF.daily_arrival_counts(spark, _path(data_dir, "pro_plays"),
+                                       _stream_dir(spark, data_dir, "arrivals", "state"),
+                                       _stream_dir(spark, data_dir, "arrivals", "checkpoint"))
+    return SF.daily_ingest_counts(arrivals)
+
+
+def refresh_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the published drive table up to date with every play and correction received.
+
+    New play files and corrections are taken from their feeds since the last
+    committed run (the stream checkpoints record what was applied).  The
+    table is rebuilt from the corrected plays, written as a new version and
+    published by its commit marker, so readers never see a half-written
+    table and a rerun after a stop leaves the same table.  A run log records
+    the latest play arrival and correction time applied.
+    """
+    plays = _landed(spark, data_dir, typed=False)
+    winners = _winners(spark, data_dir)
+    corrected = C.apply_corrections(plays, winners).where(F.col("season").isin(list(S.PRO_SEASONS)))
+    published = _stream_dir(spark, data_dir, "drive_table")
+    target = SF.next_version(spark, published)
+    D.drive_table(S.type_pro_plays(corrected)).write.parquet(target)
+    log = plays.agg(F.max("ingested_at").alias("last_arrival")).crossJoin(
+        winners.agg(F.max("updated_at").alias("last_correction")))
+    log.withColumn("version", F.lit(posixpath.basename(target))).write.mode("append").parquet(
+        _stream_dir(spark, data_dir, "drive_table_runs"))
+    return spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(SF.latest_version(spark, published))
