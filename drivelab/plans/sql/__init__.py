@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Derived tables that other statements read, and the statement that builds each.
-_DERIVED = ("drive_table", "pro_turnover_drive_table", "college_turnover_drive_table")
+import re
+
+# Derived tables other statements read, in dependency order.  Names starting
+# with "_" are helpers, not jobs of their own.
+_DERIVED = ("_study_plays", "_drive_facts", "drive_table", "_drives_with_facts",
+            "pro_turnover_drive_table", "college_turnover_drive_table")
 
 
 def _text(name: str) -> str:
@@ -25,7 +29,7 @@ def _body(name: str) -> str:
 def statement(name: str) -> str:
     """The complete statement for ``name`` over the raw tables, derived tables inlined."""
     body = _body(name)
-    deps = [d for d in _DERIVED if d != name and d in body]
+    deps = _dependencies(name)
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
@@ -34,5 +38,24 @@ def statement(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+def _uses(body: str, table: str) -> bool:
+    return re.search(rf"(?<![A-Za-z_]){re.escape(table)}(?![A-Za-z_])", body) is not None
+
+
+def _dependencies(name: str) -> list[str]:
+    """Derived tables ``name`` needs, directly or through other derived tables, in build order."""
+    needed: set[str] = set()
+    todo = [name]
+    while todo:
+        body = _body(todo.pop())
+        for d in _DERIVED:
+            if d != name and d not in needed and _uses(body, d):
+                needed.add(d)
+                todo.append(d)
+    return [d for d in _DERIVED if d in needed]
+
+
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    """Jobs that have a statement."""
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
