@@ -213,10 +213,7 @@ def logistic_score_model(spark: SparkSession, drives: DataFrame, hit: F.Column,
     present = drives_per_term > 0
     coef = np.full(len(terms), np.nan)
     if present.any():
-        Xp = X[:, present]
-        beta = _newton_logistic(Xp, n, y, max_iter)
-        if beta is not None:
-            coef[np.flatnonzero(present)] = beta
+        coef[np.flatnonzero(present)] = _newton_logistic(X[:, present], n, y, max_iter)
     rows = [
         (t, None if not np.isfinite(coef[i]) else float(coef[i]), int(drives_per_term[i]))
         for i, t in enumerate(terms) if t in ("intercept", "bd") or drives_per_term[i] > 0
@@ -225,45 +222,47 @@ def logistic_score_model(spark: SparkSession, drives: DataFrame, hit: F.Column,
 
 
 def _newton_logistic(X: np.ndarray, n: np.ndarray, y: np.ndarray, max_iter: int) -> np.ndarray | None:
-    """Binomial-logit MLE by Newton's method; NaN for terms that diverge or are unidentified."""
+    """Binomial-logit MLE by Newton's method; NaN for terms that diverge or are unidentified.
+
+    Under (quasi-)separation some estimates grow without bound while the
+    fitted probabilities of the cells they explain go to 0 or 1.  Those terms
+    get NaN; the remaining terms are refitted on the cells that are not
+    perfectly explained, which is where their finite estimates come from.
+    """
     k = X.shape[1]
-    if np.linalg.matrix_rank(X * np.sqrt(n)[:, None]) < k:
-        # Identify what can be: fit on a maximal independent subset of columns.
-        keep, basis = [], np.zeros((X.shape[0], 0))
-        for j in range(k):
-            cand = np.column_stack([basis, X[:, j]])
-            if np.linalg.matrix_rank(cand) > basis.shape[1]:
-                keep.append(j)
-                basis = cand
-        sub = _newton_logistic(X[:, keep], n, y, max_iter)
-        out = np.full(k, np.nan)
-        if sub is not None:
-            out[keep] = sub
+    out = np.full(k, np.nan)
+    if X.shape[0] == 0 or k == 0:
         return out
-    beta = np.zeros(k)
+    keep = _independent_columns(X[n > 0])
+    Xk = X[:, keep]
+    beta = np.zeros(len(keep))
     for _ in range(max_iter):
-        eta = np.clip(X @ beta, -50, 50)
-        mu = 1 / (1 + np.exp(-eta))
+        mu = 1 / (1 + np.exp(-np.clip(Xk @ beta, -60, 60)))
         w = n * mu * (1 - mu)
-        grad = X.T @ (y - n * mu)
-        hess = X.T @ (X * w[:, None])
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        grad = Xk.T @ (y - n * mu)
+        hess = Xk.T @ (Xk * w[:, None])
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         beta = beta + step
         if np.max(np.abs(step)) < 1e-10:
             break
-    eta = X @ beta
-    mu = 1 / (1 + np.exp(-np.clip(eta, -50, 50)))
-    w = n * mu * (1 - mu)
-    try:
-        cov = np.linalg.inv(X.T @ (X * w[:, None]))
-        se = np.sqrt(np.abs(np.diag(cov)))
-    except np.linalg.LinAlgError:
-        se = np.full(k, np.inf)
-    # Under separation the estimate drifts without bound and its standard
-    # error explodes; a bounded estimate has a moderate one.
-    diverged = (se > 1e3) | (np.abs(beta) > 30) | ~np.isfinite(beta)
-    beta[diverged] = np.nan
-    return beta
+    diverged = ~np.isfinite(beta) | (np.abs(beta) > 25)
+    if not diverged.any():
+        out[keep] = beta
+        return out
+    eta = Xk @ np.where(diverged, 0.0, beta) + Xk[:, diverged] @ beta[diverged]
+    explained = np.abs(eta) > 20
+    rest_cols = [keep[j] for j in range(len(keep)) if not diverged[j]]
+    rows = ~explained
+    if rest_cols and rows.any():
+        sub = _newton_logistic(X[rows][:, rest_cols], n[rows], y[rows], max_iter)
+        out[rest_cols] = sub
+    return out
+
+
+def _independent_columns(X: np.ndarray) -> list[int]:
+    """Indices of a maximal set of linearly independent columns, scanned left to right."""
+    keep: list[int] = []
+    for j in range(X.shape[1]):
+        if np.linalg.matrix_rank(X[:, keep + [j]]) > len(keep):
+            keep.append(j)
+    return keep

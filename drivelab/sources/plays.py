@@ -90,6 +90,20 @@ def read_by_season(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def read_season_files(spark: SparkSession, paths: Iterable[str], schema) -> DataFrame:
+    """Read season files whose columns differ, appended by column name, in ``schema``'s order and types.
+
+    One scan with schema merging covers every file: columns are matched by
+    name whatever their order in a file, and a column absent from a file is
+    null on its rows.  Repeated rows are kept.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(*list(paths))
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+
+
 def append_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name; a column absent from one table is null there."""
     frames = list(frames)

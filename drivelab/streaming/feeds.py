@@ -29,14 +29,14 @@ from drivelab.sources.plays import PRO_SEASONS, type_pro_plays
 
 
 def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
-    """A file stream over ``source``: a folder of Parquet files, or one file (watched in its folder)."""
+    """A file stream over ``source``: a folder (searched recursively) of Parquet files, or one file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", posixpath.basename(source)).parquet(posixpath.dirname(source))
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
 def _run(writer) -> None:
