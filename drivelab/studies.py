@@ -43,6 +43,12 @@ def college_plays(spark: SparkSession, data_dir: str, seasons=S.COLLEGE_SEASONS)
     return S.read_college_plays(spark, _path(data_dir, "college_plays"), seasons)
 
 
+def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder of a job for one source folder: reruns replace it, other sources never touch it."""
+    tag = hashlib.sha1(posixpath.normpath(data_dir).encode()).hexdigest()[:12]
+    return output_path(spark, tag, *parts)
+
+
 def _drives(spark, data_dir, *extras: str, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     return D.drive_table(pro_plays(spark, data_dir, cfg.seasons), cfg, D.drive_extras(*extras))
 
@@ -51,7 +57,7 @@ def _drives(spark, data_dir, *extras: str, cfg: StudyConfig = StudyConfig()) ->
 
 def ingest_pro_plays(spark: SparkSession, data_dir: str, seasons=S.PRO_SEASONS, out: str | None = None) -> DataFrame:
     """Type the raw pro plays, write them partitioned by season, and read the table back."""
-    out = out or output_path(spark, "typed_pro_plays")
+    out = out or _out(spark, data_dir, "typed_pro_plays")
     S.write_by_season(pro_plays(spark, data_dir, seasons), out)
     return S.read_by_season(spark, out, SC.TYPED_PRO_PLAYS)
 
@@ -59,7 +65,7 @@ def ingest_pro_plays(spark: SparkSession, data_dir: str, seasons=S.PRO_SEASONS,
 def ingest_college_plays(spark: SparkSession, data_dir: str, seasons=S.COLLEGE_SEASONS,
                          out: str | None = None) -> DataFrame:
     """Type the raw college plays, write them partitioned by season, and read the table back."""
-    out = out or output_path(spark, "typed_college_plays")
+    out = out or _out(spark, data_dir, "typed_college_plays")
     S.write_by_season(college_plays(spark, data_dir, seasons), out)
     return S.read_by_season(spark, out, SC.TYPED_COLLEGE_PLAYS)
 
@@ -113,7 +119,7 @@ def drive_result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_drive_table_tsv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the drive table as tab-separated text with a header; return the table read back."""
-    out = out or output_path(spark, "drive_table_tsv")
+    out = out or _out(spark, data_dir, "drive_table_tsv")
     S.write_tsv(drive_table(spark, data_dir), out)
     return S.read_tsv(spark, out, D.DRIVE_TABLE_SCHEMA)
 
@@ -126,7 +132,7 @@ def big_defense_drive_study(spark: SparkSession, data_dir: str, cfg: StudyConfig
     from the written copy, so the play rows are read and shuffled once.
     Returns the drive-result shares.
     """
-    out = out or output_path(spark, "big_defense_drive_study")
+    out = out or _out(spark, data_dir, "big_defense_drive_study")
     drives_path = posixpath.join(out, "drive_table")
     D.drive_table(pro_plays(spark, data_dir, cfg.seasons), cfg).write.mode("overwrite").parquet(drives_path)
     drives = spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(drives_path)
@@ -173,7 +179,7 @@ def combined_league_turnover_rates(spark: SparkSession, data_dir: str) -> DataFr
 def pro_turnover_study(spark: SparkSession, data_dir: str, seasons=tuple(range(2014, 2020)),
                        out: str | None = None) -> DataFrame:
     """The pro turnover study end to end: read the seasons, write and return the rate table."""
-    out = out or output_path(spark, "pro_turnover_study")
+    out = out or _out(spark, data_dir, "pro_turnover_study")
     rates = T.turnover_touchdown_rate(T.pro_turnover_drive_table(pro_plays(spark, data_dir, seasons)))
     rates.coalesce(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -182,7 +188,7 @@ def pro_turnover_study(spark: SparkSession, data_dir: str, seasons=tuple(range(2
 def college_turnover_study(spark: SparkSession, data_dir: str, seasons=S.COLLEGE_SEASONS,
                            out: str | None = None) -> DataFrame:
     """The college turnover study end to end: read the seasons, write and return the rate table."""
-    out = out or output_path(spark, "college_turnover_study")
+    out = out or _out(spark, data_dir, "college_turnover_study")
     rates = T.college_turnover_touchdown_rate(T.college_turnover_drive_table(college_plays(spark, data_dir, seasons)))
     rates.coalesce(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -314,7 +320,7 @@ def latest_correction_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_play_corrections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the corrections into the raw play table, write it, and read it back."""
-    out = out or output_path(spark, "corrected_pro_plays")
+    out = out or _out(spark, data_dir, "corrected_pro_plays")
     merged = C.apply_corrections(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir))
     S.write_by_season(merged, out)
     return S.read_by_season(spark, out, SC.RAW_PRO_PLAYS)
@@ -359,7 +365,7 @@ def orphan_plays(spark: SparkSession, data_dir: str, out: str | None = None) ->
     The split is written once and both tables are read from it, so the join
     with the schedule runs once.
     """
-    out = out or output_path(spark, "orphan_check")
+    out = out or _out(spark, data_dir, "orphan_check")
     marked_path = posixpath.join(out, "marked")
     AU.mark_orphans(raw_pro_plays(spark, data_dir), games(spark, data_dir)).write.mode("overwrite").parquet(marked_path)
     marked = spark.read.parquet(marked_path)
@@ -393,7 +399,7 @@ def validate_play_feed(spark: SparkSession, data_dir: str, max_bad_share: float
     Raises ``ValueError`` when more than ``max_bad_share`` of the rows are bad,
     after writing both tables so the quarantine can be inspected.
     """
-    out = out or output_path(spark, "validated")
+    out = out or _out(spark, data_dir, "validated")
     checked_path = posixpath.join(out, "checked")
     AU.validate_plays(raw_pro_plays(spark, data_dir)).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
@@ -435,9 +441,7 @@ def stratified_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    # Progress is kept per source folder, so two feeds never share a checkpoint.
-    tag = hashlib.sha1(posixpath.normpath(data_dir).encode()).hexdigest()[:12]
-    return output_path(spark, "streams", tag, *parts)
+    return _out(spark, data_dir, "streams", *parts)
 
 
 def _landed(spark: SparkSession, data_dir: str, typed: bool) -> DataFrame:
