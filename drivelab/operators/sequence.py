@@ -9,13 +9,23 @@ row into one task, so the scan is done in three levels instead:
    segment gives the previous row inside it, and marks each segment's last
    row.  A game is one segment; a very long sequence (one key holding a third
    of the data) is split into many, so no task holds an unbounded group.
-2. The segment tails (one narrow row per segment) are range partitioned in
-   segment order.  A window per range partition gives the previous tail; the
-   last tail of each range partition is carried over the partitions in a
-   window over at most ``spark.sql.shuffle.partitions`` rows.
+2. The segment tails (one narrow row per segment) are grouped into
+   contiguous ranges of the order by a coarse key that never decreases along
+   it: the leading segment columns plus a prefix of the last one (its first
+   characters for a string, its value divided by a width for a number).  A
+   window per group gives the previous tail inside the group; the last tail
+   of each group is carried to the next group by a window per leading key
+   (over that key's groups), and the last tail of each leading key (a season)
+   to the next by a window over one row per leading key.
 3. Each segment's first row takes the previous segment's tail by an
    equi-join on the segment key, which is the key the rows are already
-   partitioned by, so the play rows are shuffled once.
+   partitioned by.
+
+The windowed rows of step 1 are written once to the session's checkpoint
+folder; steps 2 and 3 read them from there, so the input is read and
+shuffled once, and a lost executor does not send the job back to the scan.
+The groups of step 2 are a function of the data alone, so retried tasks
+rebuild them identically.
 """
 
 from __future__ import annotations
@@ -28,6 +38,10 @@ from pyspark.sql import functions as F
 from drivelab.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK = 1 << 16
+# Coarse grouping of segment tails: leading characters of a string key, or
+# the value divided by this width for a numeric key.
+DEFAULT_GROUP_CHARS = 7
+DEFAULT_GROUP_WIDTH = 1 << 12
 
 
 def previous_row(
@@ -41,6 +55,8 @@ def previous_row(
     block: int = DEFAULT_BLOCK,
     out: str = "prev",
     position: str | None = None,
+    group_chars: int = DEFAULT_GROUP_CHARS,
+    group_width: int = DEFAULT_GROUP_WIDTH,
 ) -> DataFrame:
     """Add struct column ``out`` holding ``values`` of the previous row.
 
@@ -67,8 +83,14 @@ def previous_row(
     )
     if position:
         rows = rows.withColumn(position, F.row_number().over(w))
+    # The tails and the rows both come from this shuffle and window; writing
+    # it once to the shared checkpoint folder keeps the input from being read
+    # and shuffled again for each branch, and cuts the lineage.
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
     tails = rows.where(F.col("__last")).select(*seg_keys, packed.alias("__tail"))
-    carry = _previous_tail(tails, seg_keys, within)
+    coarse = _coarse_key(df, segment[-1], group_chars, group_width)
+    carry = _previous_tail(tails, seg_keys, within, segment[:-1], coarse)
     return (
         rows.join(carry, on=seg_keys, how="left")
         .withColumn(out, F.coalesce(F.col("__in"), F.col("__carry")))
@@ -76,36 +98,48 @@ def previous_row(
     )
 
 
-def _previous_tail(tails: DataFrame, order: list[str], within: list[str]) -> DataFrame:
+def _coarse_key(df: DataFrame, col: str, chars: int, width: int) -> Column:
+    """A key that never decreases along ``col``'s order: a prefix of its value."""
+    dtype = df.schema[col].dataType.typeName()
+    if dtype == "string":
+        return F.substring(F.col(col), 1, chars)
+    if dtype in ("byte", "short", "integer", "long"):
+        return F.floor(F.col(col) / F.lit(width))
+    return F.lit(0)
+
+
+def _previous_tail(tails: DataFrame, order: list[str], within: list[str], lead: list[str],
+                   coarse: Column) -> DataFrame:
     """For each segment tail, the tail of the segment before it (null for the first)."""
     if within:
         # Each group is scanned on its own; a group has one row per block of
         # its sequence, which stays small even for the largest key.
         w = Window.partitionBy(*within).orderBy(*order)
         return tails.select(*order, F.lag("__tail").over(w).alias("__carry"))
-    spark = tails.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitions are contiguous in segment order.  The partition id is
-    # only stable for one materialisation, so cut the lineage here.
-    ranged = (
-        tails.repartitionByRange(n, *order)
-        .withColumn("__pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    grp = "__grp"
+    t = tails.withColumn(grp, coarse)
+    in_group = t.select(
+        *order, grp, F.lag("__tail").over(Window.partitionBy(*lead, grp).orderBy(*order)).alias("__p")
     )
-    in_part = ranged.withColumn(
-        "__p", F.lag("__tail").over(Window.partitionBy("__pid").orderBy(*order))
+    # One row per group: its last tail, then the last tail of the group before.
+    group_last = t.groupBy(*lead, grp).agg(
+        F.max_by("__tail", F.struct(*[F.col(c) for c in order])).alias("__glast")
     )
-    part_last = ranged.groupBy("__pid").agg(
-        F.max_by("__tail", F.struct(*[F.col(c) for c in order])).alias("__plast")
-    )
-    # At most n rows: one per non-empty range partition.
-    part_carry = part_last.select(
-        "__pid", F.lag("__plast").over(Window.orderBy("__pid")).alias("__pc")
-    )
-    return (
-        in_part.join(F.broadcast(part_carry), "__pid", "left")
-        .select(*order, F.coalesce(F.col("__p"), F.col("__pc")).alias("__carry"))
+    lead_w = Window.partitionBy(*lead).orderBy(grp) if lead else Window.orderBy(grp)
+    groups = group_last.select(*lead, grp, "__glast", F.lag("__glast").over(lead_w).alias("__gp"))
+    if lead:
+        # One row per leading key (a season): carried over the leading keys in order.
+        lead_last = group_last.groupBy(*lead).agg(F.max_by("__glast", F.col(grp)).alias("__llast"))
+        lead_prev = lead_last.select(
+            *lead, F.lag("__llast").over(Window.orderBy(*lead)).alias("__lp")
+        )
+        groups = groups.join(lead_prev, lead, "left").select(
+            *lead, grp, F.coalesce(F.col("__gp"), F.col("__lp")).alias("__gp")
+        )
+    else:
+        groups = groups.select(grp, "__gp")
+    return in_group.join(groups, [*lead, grp], "left").select(
+        *order, F.coalesce(F.col("__p"), F.col("__gp")).alias("__carry")
     )
 
 

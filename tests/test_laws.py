@@ -108,6 +108,6 @@ def test_season_filter_reaches_the_scan(spark, small):
 
 
 def test_projection_is_pruned(spark, small):
-    plan = _plan(studies.turnover_touchdown_rate(spark, small))
+    plan = _plan(studies.qualifying_plays(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "desc" not in scan and "posteam" not in scan

@@ -15,18 +15,20 @@ def _rows(seed, n):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
-        g = rnd.choice(["A", "B", "UNK", "C"])
+        g = rnd.choice(["A1", "A2", "B", "UNK", "C7", "C8"])
         season = rnd.choice([2001, 2002])
         rows.append((season, g, rnd.randint(0, 40), i, rnd.choice([None, 0, 1])))
     return rows
 
 
+@pytest.mark.parametrize("chars", [1, 7])
 @pytest.mark.parametrize("block", [1, 3, 1 << 16])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_matches_global_window(spark, seed, block):
+def test_matches_global_window(spark, seed, block, chars):
     rows = _rows(seed, 300)
     df = spark.createDataFrame(rows, "season int, g string, seq long, key long, v int")
-    ours = previous_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",), block=block)
+    ours = previous_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",), block=block,
+                        group_chars=chars)
     got = {r.key: (None if r.prev is None else (r.prev.v,)) for r in ours.collect()}
     w = Window.orderBy("season", "g", "seq", "key")
     expected = {r.key: r.p for r in df.select("key", F.lag(F.struct("v")).over(w).alias("p")).collect()}
@@ -63,3 +65,12 @@ def test_property_any_input(spark, items):
     ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3]))
     expected = {r[3]: (ordered[i - 1][4] if i else None) for i, r in enumerate(ordered)}
     assert got == expected
+
+
+def test_numeric_segment_key(spark):
+    rows = [(2001, g, s, g * 100 + s, (g + s) % 2) for g in (5, 9, 4100, 9000) for s in range(3)]
+    df = spark.createDataFrame(rows, "season int, g long, seq long, key long, v int")
+    ours = previous_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",), group_width=4096)
+    got = {r.key: (None if r.prev is None else r.prev.v) for r in ours.collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3]))
+    assert got == {r[3]: (ordered[i - 1][4] if i else None) for i, r in enumerate(ordered)}
