@@ -13,7 +13,7 @@ import re
 
 # Derived tables other statements read, in dependency order.  Names starting
 # with "_" are helpers, not jobs of their own.
-_DERIVED = ("_study_plays", "_drive_facts", "drive_table", "_drives_with_facts",
+_DERIVED = ("_study_plays", "_flagged_plays", "_drive_facts", "drive_table", "_drives_with_facts",
             "pro_turnover_drive_table", "college_turnover_drive_table")
 
 
