@@ -14,10 +14,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelab.functions.columns import percent_label, ratio, round_ratio_half_even
+from drivelab.functions.columns import (
+    DRIVE_RESULTS, FIELD_POSITION_LABELS, FIRST_PLAY_LEVELS, level_order, percent_label, ratio,
+    round_ratio_half_even,
+)
 
 COHORTS = ("BD_Drive", "NBD_Drive")
 
+# Display order of each categorical column in published tables.
+LEVELS = {
+    "starting_position": FIELD_POSITION_LABELS,
+    "first_play": FIRST_PLAY_LEVELS,
+    "BD_drive": COHORTS,
+    "drive_result": DRIVE_RESULTS,
+}
+
+
+def in_display_order(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort a small result table by its keys, categories in their display order.
+
+    Only for final tables of a few hundred rows; large tables stay unsorted.
+    """
+    return df.orderBy(*[level_order(k, LEVELS[k]) if k in LEVELS else F.col(k) for k in keys])
+
 
 def share_within(counts: DataFrame, parent: Sequence[str], n: str = "count", out: str = "share") -> DataFrame:
     """Add ``out`` = n / sum(n) over the rows sharing the ``parent`` keys."""
@@ -28,11 +47,12 @@ def share_within(counts: DataFrame, parent: Sequence[str], n: str = "count", out
 def first_play_distribution(drives: DataFrame) -> DataFrame:
     """Share of each first-play class within each cohort, with a percent label."""
     counts = drives.groupBy("BD_drive", "first_play").count()
-    return (
+    out = (
         share_within(counts, ["BD_drive"], out="prop")
         .withColumn("label", percent_label(F.col("prop")))
         .select("BD_drive", "first_play", "count", "prop", "label")
     )
+    return in_display_order(out, "BD_drive", "first_play")
 
 
 def first_play_by_position(drives: DataFrame) -> DataFrame:
@@ -46,7 +66,7 @@ def first_play_by_position(drives: DataFrame) -> DataFrame:
     # the pivoted cells, so the drive table is computed once.
     wide = drives.groupBy("starting_position", "first_play").pivot("BD_drive", list(COHORTS)).count()
     in_bucket = Window.partitionBy("starting_position")
-    return wide.select(
+    out = wide.select(
         "starting_position", "first_play",
         *[
             round_ratio_half_even(
@@ -56,16 +76,18 @@ def first_play_by_position(drives: DataFrame) -> DataFrame:
             for c in COHORTS
         ],
     )
+    return in_display_order(out, "starting_position", "first_play")
 
 
 def first_series_success_rate(drives: DataFrame) -> DataFrame:
     """First-series success rate per (bucket, cohort), cells with a success only."""
     counts = drives.groupBy("starting_position", "BD_drive", "first_series_success").count()
-    return (
+    out = (
         share_within(counts, ["starting_position", "BD_drive"], out="success_rate")
         .where(F.col("first_series_success") == 1)
         .select("starting_position", "BD_drive", "first_series_success", "count", "success_rate")
     )
+    return in_display_order(out, "starting_position", "BD_drive")
 
 
 def first_series_success_with_zeros(drives: DataFrame) -> DataFrame:
@@ -81,9 +103,10 @@ def first_series_success_with_zeros(drives: DataFrame) -> DataFrame:
 def drive_result_distribution(drives: DataFrame) -> DataFrame:
     """Share of each drive result within each cohort."""
     counts = drives.groupBy("BD_drive", "drive_result").count()
-    return share_within(counts, ["BD_drive"], out="success_rate").select(
+    out = share_within(counts, ["BD_drive"], out="success_rate").select(
         "BD_drive", "drive_result", "count", "success_rate"
     )
+    return in_display_order(out, "BD_drive", "drive_result")
 
 
 def start_position_distribution(drives: DataFrame) -> DataFrame:
