@@ -143,6 +143,27 @@ def _previous_tail(tails: DataFrame, order: list[str], within: list[str], lead:
     )
 
 
+def packed_order(lead: str, seq: str, position: str, block: int = DEFAULT_BLOCK,
+                 lead_base: int = 1800) -> Column:
+    """One long ordering the rows of one sequence key like ``(lead, seq, ties)``.
+
+    ``position`` must be the column ``previous_row`` wrote for the same
+    ``block``: the row's rank inside its segment.  Rows sharing the last
+    segment column (one game) then order by (lead, block, position), packed
+    as 15 + 24 + 24 bits.  A long ordering lets ``min_by``/``max_by`` run as
+    hash aggregates, where a struct ordering forces sort-based aggregation.
+    Values outside those widths stop the job instead of mis-ordering.
+    """
+    lead_c = F.col(lead).cast("long") - F.lit(lead_base)
+    blk = F.floor(F.col(seq) / F.lit(block)).cast("long")
+    pos = F.col(position).cast("long")
+    fits = (lead_c >= 0) & (lead_c < (1 << 15)) & (blk >= 0) & (blk < (1 << 24)) & (pos < (1 << 24))
+    packed = F.shiftleft(lead_c, 48) + F.shiftleft(blk, 24) + pos
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("order key out of range for packed ordering"))
+    )
+
+
 def prev_or(prev: str, field: str, default) -> Column:
     """Field of a previous-row struct; ``default`` only where there is no previous row."""
     p = F.col(prev)

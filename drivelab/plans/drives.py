@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from drivelab.config import StudyConfig
 from drivelab.functions.columns import field_bucket_label, flag, sum_or_zero
-from drivelab.operators.sequence import prev_or, previous_row
+from drivelab.operators.sequence import packed_order, prev_or, previous_row
 from drivelab.sources.schemas import PRO_ORDER
 
 DRIVE_KEYS = ("game_id", "drive", "drive_start_quarter", "starting_position",
@@ -35,6 +35,9 @@ TRIGGER_COLUMNS = {
     "blocked_kick": "after_blocked_kick",
 }
 
+# Column with_triggers adds: a long that orders the plays of one game_id.
+ORDER = "__order"
+
 FIRST_PLAY_VALUES = ("yards_gained", "touchdown", "safety", "interception", "fumble_lost")
 
 ROLL_UP_COLUMNS = (
@@ -121,7 +124,8 @@ def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig()) -> Da
               "touchdown", "fg_blocked")
     within = ("game_id",) if cfg.lag_scope == "game" else ()
     q = previous_row(q, lagged, segment=("season", "game_id"), seq="play_seq", ties=("play_key",),
-                     within=within, out="__prev")
+                     within=within, out="__prev", position="__pos")
+    q = q.withColumn(ORDER, packed_order("season", "play_seq", "__pos")).drop("__pos")
     p = {v: prev_or("__prev", v, 0) for v in lagged}
     no_td = p["touchdown"] == 0
     return q.withColumns({
@@ -147,7 +151,7 @@ def roll_up(flagged: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict |
     per-drive facts never need a second scan and join.
     """
     extras = dict(extras or {})
-    order = play_order()
+    order = F.col(ORDER)
     turnover = F.when((F.col("interception") == 1) | (F.col("fumble_lost") == 1), 1).otherwise(0)
     trigger_sums = {
         f"drive_after_{t}": (sum_or_zero(F.col(c)) if t in cfg.triggers else F.lit(0).cast("bigint"))
@@ -223,7 +227,7 @@ def drive_table(plays: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict
 
 def drive_extras(*names: str) -> dict:
     """Named per-drive aggregates: season and play_type of the first play, plays, yards."""
-    order = play_order()
+    order = F.col(ORDER)
     known = {
         "season": F.min_by("season", order),
         "play_type": F.min_by("play_type", order),

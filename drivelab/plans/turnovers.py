@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelab.functions.columns import field_bucket, ratio, sum_or_null
-from drivelab.operators.sequence import previous_row
+from drivelab.operators.sequence import packed_order, previous_row
 
 
 def _turnover() -> F.Column:
@@ -24,7 +24,7 @@ def _turnover() -> F.Column:
 
 
 def with_turnover_flag(plays: DataFrame) -> DataFrame:
-    """Typed pro plays plus ``drive_after_turnover``: 'yes'/'no' for the previous row's turnover.
+    """Typed pro plays plus ``drive_after_turnover``: the previous row's turnover flag (1/0).
 
     The previous row is taken over the whole table in (season, game_id,
     play_seq, play_key) order; the very first row gets null.
@@ -34,16 +34,24 @@ def with_turnover_flag(plays: DataFrame) -> DataFrame:
         segment=("season", "game_id"), seq="play_seq", ties=("play_key",), out="__prev",
         position="copy_pos",
     )
-    prev = F.col("__prev")["__to"]
-    return p.withColumn(
-        "drive_after_turnover", F.when(prev == 1, "yes").when(prev == 0, "no")
-    ).drop("__prev", "__to")
+    # The flag stays an int (1, 0 or null) until drives are formed, so the
+    # per-drive aggregates stay hash aggregates; ``flag_label`` names it.
+    # Repeated copies of a play get different flags (the second copy follows
+    # the first); the packed order puts the earlier copy first.
+    return (
+        p.withColumn("drive_after_turnover", F.col("__prev")["__to"])
+        .withColumn("__order", packed_order("season", "play_seq", "copy_pos"))
+        .drop("__prev", "__to", "copy_pos")
+    )
+
+
+def flag_label(c: F.Column) -> F.Column:
+    """'yes' for a turnover flag of 1, 'no' for 0, null otherwise."""
+    return F.when(c == 1, "yes").when(c == 0, "no")
 
 
 def _first_order() -> F.Column:
-    # Repeated copies of a play get different flags (the second copy follows
-    # the first); the earliest copy is the one at the lower position.
-    return F.struct(F.col("season"), F.col("play_seq"), F.col("play_key"), F.col("copy_pos"))
+    return F.col("__order")
 
 
 def pro_turnover_drives(plays: DataFrame, with_season: bool = False) -> DataFrame:
@@ -66,6 +74,7 @@ def pro_turnover_drives(plays: DataFrame, with_season: bool = False) -> DataFram
             F.count("td_team").alias("touchdown"),
         )
         .withColumn("starting_position", field_bucket("__y0"))
+        .withColumn("drive_after_turnover", flag_label(F.col("drive_after_turnover")))
         .dropna(how="any", subset=cols)
         .select(*cols, *(["season"] if with_season else []))
     )
@@ -142,7 +151,7 @@ def drive_progress(plays: DataFrame) -> DataFrame:
         F.when(F.col("touchdown") == 1, F.lit(1.0))
         .otherwise(ratio(togo - last, F.when(togo != 0, togo)))
         .alias("drive_percent_yards_gained"),
-        "drive_after_turnover", "touchdown",
+        flag_label(F.col("drive_after_turnover")).alias("drive_after_turnover"), "touchdown",
         field_bucket(togo).alias("decile"),
     )
 
