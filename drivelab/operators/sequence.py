@@ -155,7 +155,9 @@ def packed_order(lead: str, seq: str, position: str, block: int = DEFAULT_BLOCK,
     Values outside those widths stop the job instead of mis-ordering.
     """
     lead_c = F.col(lead).cast("long") - F.lit(lead_base)
-    blk = F.floor(F.col(seq) / F.lit(block)).cast("long")
+    # Blocks are offset so negative positions fit; a null position (its own
+    # segment, sorted first) gets block 0.
+    blk = F.coalesce(F.floor(F.col(seq) / F.lit(block)).cast("long") + F.lit((1 << 23) + 1), F.lit(0))
     pos = F.col(position).cast("long")
     fits = (lead_c >= 0) & (lead_c < (1 << 15)) & (blk >= 0) & (blk < (1 << 24)) & (pos < (1 << 24))
     packed = F.shiftleft(lead_c, 48) + F.shiftleft(blk, 24) + pos

@@ -13,7 +13,8 @@ import re
 
 # Derived tables other statements read, in dependency order.  Names starting
 # with "_" are helpers, not jobs of their own.
-_DERIVED = ("_study_plays", "_flagged_plays", "_drive_facts", "drive_table", "_drives_with_facts",
+_DERIVED = ("_study_plays", "_study_plays_2019", "_flagged_plays", "_flagged_plays_by_game",
+            "_flagged_plays_2019", "_drive_facts", "drive_table", "drive_table_game_scope", "_drives_with_facts",
             "pro_turnover_drive_table", "college_turnover_drive_table")
 
 
@@ -26,13 +27,24 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+def _overrides(name: str) -> list[tuple[str, str]]:
+    """``-- over: table = statement`` lines: read ``table`` as the result of another statement."""
+    found = []
+    for line in _text(name).splitlines():
+        m = re.match(r"\s*--\s*over:\s*(\w+)\s*=\s*(\w+)\s*$", line)
+        if m:
+            found.append((m.group(1), m.group(2)))
+    return found
+
+
 def statement(name: str) -> str:
     """The complete statement for ``name`` over the raw tables, derived tables inlined."""
     body = _body(name)
     deps = _dependencies(name)
-    if not deps:
+    over = [f"{table} AS (\n{statement(source)}\n)" for table, source in _overrides(name)]
+    if not deps and not over:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
+    ctes = ",\n".join(over + [f"{d} AS (\n{_body(d)}\n)" for d in deps])
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

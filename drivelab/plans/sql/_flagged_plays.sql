@@ -24,7 +24,7 @@ WITH typed AS (
     lag(fourth_down_failed) OVER w AS p_fdf, lag(safety) OVER w AS p_saf,
     lag(punt_blocked) OVER w AS p_pb, lag(touchdown) OVER w AS p_td,
     lag(CASE WHEN field_goal_result = 'blocked' THEN 1 ELSE 0 END) OVER w AS p_fgb
-  FROM q WINDOW w AS (ORDER BY season, game_id, play_seq, play_key, copy)
+  FROM q WINDOW w AS (ORDER BY season NULLS FIRST, game_id NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST, copy NULLS FIRST)
 )
 SELECT *,
   CAST(CASE WHEN rn = 1 THEN 0 ELSE (p_int = 1 AND p_td = 0)::INTEGER END AS INTEGER) AS after_interception,

@@ -18,8 +18,8 @@ step1 AS (
 ),
 starts AS (
   SELECT game_id, drive,
-    first(qtr ORDER BY season, play_seq, play_key) AS drive_start_quarter,
-    first(yardline_100 ORDER BY season, play_seq, play_key) AS y0
+    first(qtr ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS drive_start_quarter,
+    first(yardline_100 ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS y0
   FROM step1 GROUP BY game_id, drive
 )
 SELECT s.*, st.drive_start_quarter,

@@ -6,7 +6,7 @@ WITH typed AS (
     CAST(CASE WHEN NOT isnan(touchdown) THEN touchdown END AS INTEGER) AS touchdown
   FROM college_plays WHERE season BETWEEN 2014 AND 2019
 ), lagged AS (
-  SELECT *, lag(turnover) OVER (ORDER BY season, game_id, play_seq, play_id) AS lagged,
+  SELECT *, lag(turnover) OVER (ORDER BY season NULLS FIRST, game_id NULLS FIRST, play_seq NULLS FIRST, play_id) AS lagged,
     CASE WHEN ceil(y / 10.0) BETWEEN 1 AND 10 THEN CAST(ceil(y / 10.0) AS INTEGER) END AS starting_position
   FROM typed
 ), g AS (

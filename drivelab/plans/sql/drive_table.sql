@@ -1,4 +1,5 @@
 -- The classified drive table, written independently of the DataFrame code.
+-- A play without a position sorts before the others, as everywhere in the library.
 WITH typed AS (
   SELECT play_key, season, game_id, play_seq,
     CAST(CASE WHEN NOT isnan(drive) THEN drive END AS INTEGER) AS drive,
@@ -25,8 +26,8 @@ step1 AS (
 ),
 starts AS (
   SELECT game_id, drive,
-    first(qtr ORDER BY season, play_seq, play_key) AS drive_start_quarter,
-    first(yardline_100 ORDER BY season, play_seq, play_key) AS y0
+    first(qtr ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS drive_start_quarter,
+    first(yardline_100 ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS y0
   FROM step1 GROUP BY game_id, drive
 ),
 q AS (
@@ -45,7 +46,7 @@ lagged AS (
     lag(fourth_down_failed) OVER w AS p_fdf, lag(safety) OVER w AS p_saf,
     lag(punt_blocked) OVER w AS p_pb, lag(touchdown) OVER w AS p_td,
     lag(CASE WHEN field_goal_result = 'blocked' THEN 1 ELSE 0 END) OVER w AS p_fgb
-  FROM q WINDOW w AS (ORDER BY season, game_id, play_seq, play_key)
+  FROM q WINDOW w AS (ORDER BY season NULLS FIRST, game_id NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST)
 ),
 flags AS (
   SELECT *,
@@ -64,11 +65,11 @@ rolled AS (
     CAST(coalesce(sum(a_fdf), 0) AS BIGINT) AS drive_after_fourth_down_failed,
     CAST(coalesce(sum(a_saf), 0) AS BIGINT) AS drive_after_safety,
     CAST(coalesce(sum(a_bk), 0) AS BIGINT) AS drive_after_blocked_kick,
-    first(yards_gained ORDER BY season, play_seq, play_key) AS first_play_yards_gained,
-    first(touchdown ORDER BY season, play_seq, play_key) AS first_play_touchdown,
-    first(safety ORDER BY season, play_seq, play_key) AS first_play_safety,
-    first(interception ORDER BY season, play_seq, play_key) AS first_play_interception,
-    first(fumble_lost ORDER BY season, play_seq, play_key) AS first_play_fumble_lost,
+    first(yards_gained ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS first_play_yards_gained,
+    first(touchdown ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS first_play_touchdown,
+    first(safety ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS first_play_safety,
+    first(interception ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS first_play_interception,
+    first(fumble_lost ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS first_play_fumble_lost,
     CAST(coalesce(sum((touchdown = 1 AND turnover = 1)::INTEGER), 0) AS BIGINT) AS defensive_touchdown_on_drive,
     CAST(coalesce(sum(safety), 0) AS BIGINT) AS safety_on_drive,
     CAST(count(*) FILTER (WHERE field_goal_result = 'made') AS BIGINT) AS made_field_goal_on_drive,

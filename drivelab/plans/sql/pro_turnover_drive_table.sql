@@ -7,13 +7,13 @@ WITH typed AS (
     special, td_team
   FROM pro_plays WHERE season BETWEEN 1999 AND 2019
 ), flagged AS (
-  SELECT *, CASE lag(turnover) OVER (ORDER BY season, game_id, play_seq, play_key)
+  SELECT *, CASE lag(turnover) OVER (ORDER BY season NULLS FIRST, game_id NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST)
     WHEN 1 THEN 'yes' WHEN 0 THEN 'no' END AS flag
   FROM typed
 ), drives AS (
   SELECT game_id, drive,
-    first(yardline_100 ORDER BY season, play_seq, play_key) AS y0,
-    first(flag ORDER BY season, play_seq, play_key) AS drive_after_turnover,
+    first(yardline_100 ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS y0,
+    first(flag ORDER BY season NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST) AS drive_after_turnover,
     count(td_team) AS touchdown
   FROM flagged WHERE special = 0 GROUP BY game_id, drive
 )

@@ -8,9 +8,9 @@ WITH typed AS (
 ), flagged AS (
   SELECT *, row_number() OVER w AS pos,
     CASE lag(turnover) OVER w WHEN 1 THEN 'yes' WHEN 0 THEN 'no' END AS flag
-  FROM typed WINDOW w AS (ORDER BY season, game_id, play_seq, play_key)
+  FROM typed WINDOW w AS (ORDER BY season NULLS FIRST, game_id NULLS FIRST, play_seq NULLS FIRST, play_key NULLS FIRST)
 ), drives AS (
-  SELECT game_id, drive, first(yardline_100 ORDER BY pos) AS y0, first(flag ORDER BY pos) AS drive_after_turnover,
+  SELECT game_id, drive, first(yardline_100 ORDER BY pos NULLS FIRST) AS y0, first(flag ORDER BY pos NULLS FIRST) AS drive_after_turnover,
     count(td_team) AS touchdown
   FROM flagged WHERE special = 0 GROUP BY game_id, drive
 )

@@ -74,3 +74,26 @@ def test_numeric_segment_key(spark):
     got = {r.key: (None if r.prev is None else r.prev.v) for r in ours.collect()}
     ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3]))
     assert got == {r[3]: (ordered[i - 1][4] if i else None) for i, r in enumerate(ordered)}
+
+
+def test_packed_order_matches_struct_order(spark):
+    from drivelab.operators.sequence import packed_order
+
+    rows = [(2001, "A", s, k, 0) for s, k in [(None, 5), (None, 7), (-3, 1), (0, 2), (70000, 3), (70000, 4), (5, 9)]]
+    rows += [(2002, "A", 1, 10, 0), (2000, "A", 99, 11, 0)]
+    df = spark.createDataFrame(rows, "season int, g string, seq long, key long, v int")
+    out = previous_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",), position="pos")
+    got = [r.key for r in out.orderBy(packed_order("season", "seq", "pos")).collect()]
+    expected = [r[3] for r in sorted(rows, key=lambda r: (r[0], r[2] is not None, r[2] or 0, r[3]))]
+    assert got == expected
+
+
+def test_packed_order_refuses_out_of_range(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from drivelab.operators.sequence import packed_order
+
+    df = spark.createDataFrame([(1500, 1, 1)], "season int, seq long, pos int")
+    with pytest.raises((PySparkException, CapturedException)):
+        df.select(packed_order("season", "seq", "pos")).collect()
