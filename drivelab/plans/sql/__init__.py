@@ -37,8 +37,20 @@ def _overrides(name: str) -> list[tuple[str, str]]:
     return found
 
 
+def _same_as(name: str) -> str | None:
+    """A ``-- same: other`` line: the job returns exactly what ``other`` returns."""
+    for line in _text(name).splitlines():
+        m = re.match(r"\s*--\s*same:\s*(\w+)\s*$", line)
+        if m:
+            return m.group(1)
+    return None
+
+
 def statement(name: str) -> str:
     """The complete statement for ``name`` over the raw tables, derived tables inlined."""
+    other = _same_as(name)
+    if other:
+        return statement(other)
     body = _body(name)
     deps = _dependencies(name)
     over = [f"{table} AS (\n{statement(source)}\n)" for table, source in _overrides(name)]

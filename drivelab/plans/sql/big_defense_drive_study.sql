@@ -1,4 +1,2 @@
 -- The main study returns the drive-result shares per cohort.
-SELECT BD_drive, drive_result, count(*) AS count,
-  count(*) / sum(count(*)) OVER (PARTITION BY BD_drive) AS success_rate
-FROM drive_table GROUP BY BD_drive, drive_result
+-- same: drive_result_distribution

@@ -1,4 +1,2 @@
 -- College touchdown rates after turnovers over 2014-2019, the seasons the study reads.
-SELECT drive_after_turnover, starting_position, avg(touchdown) AS td_percentage
-FROM college_turnover_drive_table WHERE drive_after_turnover IN (0, 1)
-GROUP BY drive_after_turnover, starting_position
+-- same: college_turnover_touchdown_rate

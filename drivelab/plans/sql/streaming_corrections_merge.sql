@@ -1,14 +1,2 @@
--- The play table with every streamed correction applied, latest correction winning.
-WITH w AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY play_key ORDER BY updated_at DESC, update_id DESC) AS rn
-    FROM pro_play_updates
-  ) WHERE rn = 1
-)
-SELECT p.* FROM pro_plays p WHERE p.play_key NOT IN (SELECT play_key FROM w)
-UNION ALL
-SELECT play_key, season, game_id, play_seq, drive, game_half, qtr, posteam, defteam, play_type, down, ydstogo,
-  yardline_100, score_differential, yards_gained, touchdown, interception, fumble_lost, fourth_down_failed,
-  safety, punt_blocked, field_goal_result, drive_first_downs, drive_ended_with_score, td_team, special, "desc",
-  ingested_at
-FROM w WHERE op = 'upsert'
+-- The play table once every streamed correction has been applied.
+-- same: upsert_play_corrections

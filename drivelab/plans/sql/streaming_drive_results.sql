@@ -1,4 +1,2 @@
--- Drive-result shares once every streamed play has arrived: the same as over the whole table.
-SELECT BD_drive, drive_result, count(*) AS count,
-  count(*) / sum(count(*)) OVER (PARTITION BY BD_drive) AS success_rate
-FROM drive_table GROUP BY BD_drive, drive_result
+-- Drive-result shares once every streamed play has arrived.
+-- same: drive_result_distribution
