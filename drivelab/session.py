@@ -41,3 +41,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A fixed path under the work folder, so a rerun replaces its output."""
     return "/".join([work_dir(spark), "drivelab-out", *parts])
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings sized for jobs whose largest shuffle carries ``input_bytes``.
+
+    For the drive table that is the pruned, filtered play rows (a fraction of
+    the raw feed).  Shuffle partitions are sized so each holds about
+    ``partition_bytes``; adaptive execution then coalesces small
+    partitions, splits skewed ones (the feed's placeholder game holds about a
+    tenth of all plays) and switches to broadcast joins only for sides it has
+    measured under the broadcast threshold.
+    """
+    partitions = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
