@@ -229,3 +229,20 @@ def position_adjusted_results(drives: DataFrame) -> DataFrame:
         long.withColumn("__seen", seen).where(F.col("__seen"))
         .select("BD_drive", "drive_result", F.coalesce(F.col("adjusted_rate"), F.lit(0.0)).alias("adjusted_rate"))
     )
+
+
+# Points the offense's side gains for each drive result: a touchdown with its
+# conversion counted as 7, a field goal 3, a safety or defensive touchdown
+# counted against the offense.
+RESULT_POINTS = {"touchdown": 7, "field goal": 3, "no points": 0, "safety": -2, "defensive touchdown": -7}
+
+
+def points_per_drive(drives: DataFrame) -> DataFrame:
+    """Mean points per drive by cohort and starting bucket, with the number of drives."""
+    points = F.try_element_at(
+        F.create_map(*[x for k, v in RESULT_POINTS.items() for x in (F.lit(k), F.lit(v))]), F.col("drive_result")
+    )
+    out = drives.groupBy("BD_drive", "starting_position").agg(
+        F.count(F.lit(1)).alias("drives"), F.avg(points).alias("points_per_drive")
+    )
+    return in_display_order(out, "BD_drive", "starting_position")

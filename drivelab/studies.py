@@ -499,3 +499,7 @@ def refresh_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     log.withColumn("version", F.lit(posixpath.basename(target))).write.mode("append").parquet(
         _stream_dir(spark, data_dir, "drive_table_runs"))
     return spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(SF.latest_version(spark, published))
+
+
+def points_per_drive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.points_per_drive(_drives(spark, data_dir))
