@@ -33,9 +33,13 @@ LEVELS = {
 def in_display_order(df: DataFrame, *keys: str) -> DataFrame:
     """Sort a small result table by its keys, categories in their display order.
 
-    Only for final tables of a few hundred rows; large tables stay unsorted.
+    Only for final tables of a few hundred rows (their keys are closed
+    categories); they are sorted in one partition, which skips the sampling
+    job a range-partitioned sort would run.  Large tables stay unsorted.
     """
-    return df.orderBy(*[level_order(k, LEVELS[k]) if k in LEVELS else F.col(k) for k in keys])
+    return df.coalesce(1).sortWithinPartitions(
+        *[level_order(k, LEVELS[k]) if k in LEVELS else F.col(k) for k in keys]
+    )
 
 
 def share_within(counts: DataFrame, parent: Sequence[str], n: str = "count", out: str = "share") -> DataFrame:
