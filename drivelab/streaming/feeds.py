@@ -68,8 +68,9 @@ def merge_corrections(spark: SparkSession, source: str, state: str, checkpoint:
                       max_files_per_trigger: int = 16) -> DataFrame:
     """Fold the corrections feed into a table of winning corrections, one row per play_key.
 
-    Each micro-batch unions the previous state with the batch and keeps the
-    winner per key.  Taking the winner is idempotent and order-free, so a
+    Each micro-batch re-decides the winner of the keys it corrects, from the
+    previous winner and the batch's corrections, and carries the other keys
+    over.  Taking the winner is idempotent and order-free, so a
     correction that arrives after a later-dated one for the same play loses
     to it, and replaying a batch changes nothing.  State version ``n`` is
     written by batch ``n`` alone; readers take the highest committed version.
@@ -77,11 +78,21 @@ def merge_corrections(spark: SparkSession, source: str, state: str, checkpoint:
     stream = _read_stream(spark, source, S.RAW_PRO_PLAY_UPDATES, max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, state)
-        merged = batch if previous is None else spark.read.parquet(previous).unionByName(batch)
+        # Only keys corrected in this batch are re-decided; the rest of the
+        # state is carried over as it is.  The batch is read several times.
+        batch.persist()
         cols = batch.columns
-        winners = winning_corrections(merged).select(*cols)
-        winners.write.mode("overwrite").parquet(posixpath.join(state, f"v={batch_id:012d}"))
+        previous = latest_version(spark, state)
+        if previous is None:
+            merged = winning_corrections(batch).select(*cols)
+        else:
+            prev = spark.read.schema(S.RAW_PRO_PLAY_UPDATES).parquet(previous).select(*cols)
+            keys = batch.select("play_key").distinct()
+            touched = prev.join(keys, "play_key", "left_semi").unionByName(batch)
+            merged = prev.join(keys, "play_key", "left_anti").unionByName(
+                winning_corrections(touched).select(*cols))
+        merged.write.mode("overwrite").parquet(posixpath.join(state, f"v={batch_id:012d}"))
+        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint))
     current = latest_version(spark, state)
