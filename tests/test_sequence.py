@@ -12,6 +12,7 @@ from drivelab.operators.sequence import previous_row
 
 
 def _rows(seed, n):
+    # Made-up ordered rows: seasons, sequence keys and positions chosen at random.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -12,7 +12,7 @@ from drivelab.plans.analyses import scoring_hit
 
 
 def _drives(spark, cells):
-    """cells: {(cohort, bucket, result): n} -> a drive table with just the columns the tests read."""
+    """cells: {(cohort, bucket, result): n} -> a made-up drive table with just the columns the tests read."""
     rows = [(c, b, r) for (c, b, r), n in cells.items() for _ in range(n)]
     return spark.createDataFrame(rows, "BD_drive string, starting_position string, drive_result string")
 
