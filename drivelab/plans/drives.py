@@ -115,18 +115,44 @@ def qualifying_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> Data
     )
 
 
-def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Add the five after_* flags, judged on the previous qualifying play."""
-    q = qualifying.withColumn(
+# Values of the previous qualifying play that the five flags look at.
+LAGGED = ("interception", "fumble_lost", "fourth_down_failed", "safety", "punt_blocked", "touchdown", "fg_blocked")
+
+
+def with_fg_blocked(qualifying: DataFrame) -> DataFrame:
+    return qualifying.withColumn(
         "fg_blocked", F.when(F.col("field_goal_result") == "blocked", 1).otherwise(0)
     )
-    lagged = ("interception", "fumble_lost", "fourth_down_failed", "safety", "punt_blocked",
-              "touchdown", "fg_blocked")
+
+
+def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
+    """Add the five after_* flags, judged on the previous qualifying play."""
     within = ("game_id",) if cfg.lag_scope == "game" else ()
-    q = previous_row(q, lagged, segment=("season", "game_id"), seq="play_seq", ties=("play_key",),
-                     within=within, out="__prev", position="__pos")
+    q = previous_row(with_fg_blocked(qualifying), LAGGED, segment=("season", "game_id"), seq="play_seq",
+                     ties=("play_key",), within=within, out="__prev", position="__pos")
+    return flags_from_previous(q)
+
+
+def with_triggers_carried(qualifying: DataFrame, carry: DataFrame) -> DataFrame:
+    """The five flags when each (season, game_id) sequence starts from a given previous play.
+
+    ``carry`` has one row per (season, game_id) with ``__carry``: the LAGGED
+    values of the qualifying play before the sequence's first one (null for
+    the very first sequence).  Used to rebuild some games without the rest.
+    """
+    q = previous_row(with_fg_blocked(qualifying), LAGGED, segment=("season", "game_id"), seq="play_seq",
+                     ties=("play_key",), within=("season", "game_id"), out="__seq_prev", position="__pos")
+    q = (q.join(carry.select("season", "game_id", F.col("__carry").alias("__start_prev")),
+                ["season", "game_id"], "left")
+         .withColumn("__prev", F.coalesce(F.col("__seq_prev"), F.col("__start_prev")))
+         .drop("__seq_prev", "__start_prev"))
+    return flags_from_previous(q)
+
+
+def flags_from_previous(q: DataFrame) -> DataFrame:
+    """Flags from the ``__prev`` struct; a missing previous play counts as all zeros."""
     q = q.withColumn(ORDER, packed_order("season", "play_seq", "__pos")).drop("__pos")
-    p = {v: prev_or("__prev", v, 0) for v in lagged}
+    p = {v: prev_or("__prev", v, 0) for v in LAGGED}
     no_td = p["touchdown"] == 0
     return q.withColumns({
         "after_interception": flag((p["interception"] == 1) & no_td),
@@ -137,6 +163,14 @@ def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig()) -> Da
     }).drop("__prev", "fg_blocked")
 
 
+def sequence_tails(qualifying: DataFrame) -> DataFrame:
+    """Per (season, game_id): the LAGGED values of its last qualifying play, as ``__tail``."""
+    q = with_fg_blocked(qualifying)
+    return q.groupBy("season", "game_id").agg(
+        F.max_by(F.struct(*[F.col(v) for v in LAGGED]), F.struct("play_seq", "play_key")).alias("__tail")
+    )
+
+
 def big_play_triggers(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     return with_triggers(qualifying_plays_full(plays, cfg), cfg).select(
         "play_key", "season", "game_id", "play_seq", "drive", *TRIGGER_COLUMNS.values()

@@ -28,6 +28,7 @@ from drivelab.session import output_path
 from drivelab.sources import plays as S
 from drivelab.sources import schemas as SC
 from drivelab.streaming import feeds as SF
+from drivelab.streaming import refresh as RF
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -482,23 +483,23 @@ def refresh_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the published drive table up to date with every play and correction received.
 
     New play files and corrections are taken from their feeds since the last
-    committed run (the stream checkpoints record what was applied).  The
-    table is rebuilt from the corrected plays, written as a new version and
-    published by its commit marker, so readers never see a half-written
-    table and a rerun after a stop leaves the same table.  A run log records
-    the latest play arrival and correction time applied.
+    committed run (the stream checkpoints record what was applied).  Only the
+    games whose corrected plays changed, and the games whose previous play
+    moved with them, are rebuilt; each version is published by its commit
+    marker, so readers never see a half-written table and a rerun after a
+    stop leaves the same table.  A run log records the latest play arrival
+    and correction time applied.
     """
     plays = _landed(spark, data_dir, typed=False)
     winners = _winners(spark, data_dir)
     corrected = C.apply_corrections(plays, winners).where(F.col("season").isin(list(S.PRO_SEASONS)))
-    published = _stream_dir(spark, data_dir, "drive_table")
-    target = SF.next_version(spark, published)
-    D.drive_table(S.type_pro_plays(corrected)).write.parquet(target)
+    state = _stream_dir(spark, data_dir, "drive_table_versions")
+    table = RF.refresh_drive_table(spark, S.type_pro_plays(corrected), state)
     log = plays.agg(F.max("ingested_at").alias("last_arrival")).crossJoin(
         winners.agg(F.max("updated_at").alias("last_correction")))
-    log.withColumn("version", F.lit(posixpath.basename(target))).write.mode("append").parquet(
+    log.withColumn("version", F.lit(SF.latest_version(spark, state))).write.mode("append").parquet(
         _stream_dir(spark, data_dir, "drive_table_runs"))
-    return spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(SF.latest_version(spark, published))
+    return table
 
 
 def points_per_drive(spark: SparkSession, data_dir: str) -> DataFrame:
