@@ -31,6 +31,7 @@ rebuild them identically.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,6 +167,30 @@ def packed_order(lead: str, seq: str, position: str, block: int = DEFAULT_BLOCK,
     )
 
 
+def packed_key_order(lead: str, seq: str, key: str, lead_base: int = 1800) -> Column:
+    """One decimal(38,0) ordering rows like ``(lead, seq, key)``, nulls first.
+
+    ``lead`` takes 15 bits, ``seq`` 41 and the long ``key`` 65 (121 of the
+    126 bits a decimal(38,0) holds); each part is 0 when null and 1 + its
+    offset value otherwise, so nulls sort first as in a struct ordering.  A
+    decimal ordering lets ``min_by``/``max_by`` over fixed-width values run
+    as hash aggregates, where a struct forces sort-based aggregation.  Values
+    outside those widths stop the job instead of mis-ordering.
+    """
+    lead_c = F.col(lead).cast("long") - F.lit(lead_base - 1)
+    seq_c = F.col(seq).cast("long")
+    seq_ok = (seq_c >= -(1 << 40)) & (seq_c < (1 << 40) - 1)
+    fits = (F.col(lead).isNull() | ((lead_c >= 1) & (lead_c < (1 << 15)))) & (seq_c.isNull() | seq_ok)
+    lead_p = F.coalesce(lead_c, F.lit(0)).cast("decimal(5,0)")
+    seq_p = F.coalesce(seq_c + F.lit((1 << 40) + 1), F.lit(0)).cast("decimal(13,0)")
+    key_p = F.coalesce(F.col(key).cast("decimal(20,0)") + F.lit(Decimal((1 << 63) + 1)),
+                       F.lit(Decimal(0)).cast("decimal(21,0)"))
+    packed = (lead_p * F.lit(Decimal(1 << 106)) + seq_p * F.lit(Decimal(1 << 65)) + key_p).cast("decimal(38,0)")
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("order key out of range for packed ordering"))
+    )
+
+
 def prev_or(prev: str, field: str, default) -> Column:
     """Field of a previous-row struct; ``default`` only where there is no previous row."""
     p = F.col(prev)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from drivelab.config import StudyConfig
 from drivelab.functions.columns import field_bucket_label, flag, sum_or_zero
-from drivelab.operators.sequence import packed_order, prev_or, previous_row
+from drivelab.operators.sequence import packed_key_order, packed_order, prev_or, previous_row
 from drivelab.sources.schemas import PRO_ORDER
 
 DRIVE_KEYS = ("game_id", "drive", "drive_start_quarter", "starting_position",
@@ -60,8 +60,12 @@ DRIVE_TABLE_SCHEMA = T.StructType([
 
 
 def play_order() -> Column:
-    """Sort key of plays inside one game_id: later plays compare greater."""
-    return F.struct(F.col("season"), F.col("play_seq"), F.col("play_key"))
+    """Sort key of plays inside one game_id: later plays compare greater.
+
+    (season, play_seq, play_key) packed into one decimal, so the drive-start
+    aggregate over every eligible play runs hash-based.
+    """
+    return packed_key_order("season", "play_seq", "play_key")
 
 
 def _drive_join_keys(df: DataFrame) -> DataFrame:

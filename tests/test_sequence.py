@@ -98,3 +98,38 @@ def test_packed_order_refuses_out_of_range(spark):
     df = spark.createDataFrame([(1500, 1, 1)], "season int, seq long, pos int")
     with pytest.raises((PySparkException, CapturedException)):
         df.select(packed_order("season", "seq", "pos")).collect()
+
+
+def test_packed_key_order_matches_struct_order(spark):
+    from drivelab.operators.sequence import packed_key_order
+
+    big, small = (1 << 63) - 1, -(1 << 63)
+    rows = [(2001, s, k) for s, k in [(None, 5), (None, None), (-(1 << 40), 1), (0, small), (0, big), (0, None),
+                                       ((1 << 40) - 2, 3), (5, 9), (5, -9)]]
+    rows += [(None, 1, 1), (1800, 0, 0), (1800 + (1 << 15) - 2, 0, 0), (2002, None, big)]
+    df = spark.createDataFrame(rows, "season int, seq long, key long")
+    got = [tuple(r) for r in df.orderBy(packed_key_order("season", "seq", "key")).collect()]
+    expected = [tuple(r) for r in df.orderBy(F.struct("season", "seq", "key")).collect()]
+    assert got == expected
+
+
+def test_packed_key_order_keeps_min_by_hash_based(spark):
+    from drivelab.operators.sequence import packed_key_order
+
+    df = spark.createDataFrame([(2001, "A", 3, 7, 1), (2001, "A", 2, 8, 2)], "season int, g string, seq long, key long, v int")
+    agg = df.groupBy("g").agg(F.min_by("v", packed_key_order("season", "seq", "key")).alias("first_v"))
+    plan = agg._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert agg.collect()[0].first_v == 2
+
+
+@pytest.mark.parametrize("season, seq", [(1700, 1), (2001, 1 << 40), (2001, -(1 << 40) - 1)])
+def test_packed_key_order_refuses_out_of_range(spark, season, seq):
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from drivelab.operators.sequence import packed_key_order
+
+    df = spark.createDataFrame([(season, seq, 1)], "season int, seq long, key long")
+    with pytest.raises((PySparkException, CapturedException)):
+        df.select(packed_key_order("season", "seq", "key")).collect()
