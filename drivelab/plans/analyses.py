@@ -182,6 +182,51 @@ def trigger_type_outcomes(drives: DataFrame) -> DataFrame:
     return share_within(counts, ["trigger"])
 
 
+# Two-sided 95% normal quantile.
+Z_95 = 1.959963984540054
+
+
+def trigger_lift_intervals(drives: DataFrame, hit: F.Column | None = None, z: float = Z_95) -> DataFrame:
+    """Scoring lift of each kind of big defensive play over drives after none, with an interval.
+
+    A drive counts for every kind whose trigger count is exactly 1 (as in
+    the cohort rule); the comparison group is the NBD drives.  The interval
+    is the log-scale interval of a ratio of two proportions,
+    ``lift * exp(+-z * sqrt(1/a - 1/n1 + 1/c - 1/n2))``, null when either
+    group has no hits.  All counts come from one aggregate over the drive
+    table, so the rows are scanned once and only one partial row per task
+    is shuffled.
+    """
+    from drivelab.config import TRIGGERS
+
+    hit = scoring_hit() if hit is None else hit
+    nbd = F.col("BD_drive") == "NBD_Drive"
+    aggs = [F.count_if(nbd).alias("nbd_drives"), F.count_if(nbd & hit).alias("nbd_hits")]
+    for t in TRIGGERS:
+        after = F.col(f"drive_after_{t}") == 1
+        aggs += [F.count_if(after).alias(f"__n_{t}"), F.count_if(after & hit).alias(f"__y_{t}")]
+    kinds = F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__i"), F.lit(t).alias("trigger"),
+                 F.col(f"__n_{t}").alias("drives"), F.col(f"__y_{t}").alias("hits"))
+        for i, t in enumerate(TRIGGERS)
+    ]))
+    a, n1, c, n2 = (F.col(x).cast("double") for x in ("hits", "drives", "nbd_hits", "nbd_drives"))
+    log_se = F.sqrt(F.lit(1.0) / a - F.lit(1.0) / n1 + F.lit(1.0) / c - F.lit(1.0) / n2)
+    both_hit = (F.col("hits") > 0) & (F.col("nbd_hits") > 0)
+    out = (
+        drives.agg(*aggs)
+        .select("nbd_drives", "nbd_hits", kinds)
+        .withColumns({"rate": ratio(F.col("hits"), F.col("drives")),
+                      "nbd_rate": ratio(F.col("nbd_hits"), F.col("nbd_drives"))})
+        .withColumn("lift", ratio(F.col("rate"), F.col("nbd_rate")))
+        .withColumns({"lift_low": F.when(both_hit, F.col("lift") * F.exp(-F.lit(z) * log_se)),
+                      "lift_high": F.when(both_hit, F.col("lift") * F.exp(F.lit(z) * log_se))})
+    )
+    return out.orderBy("__i").select(
+        "trigger", "drives", "hits", "rate", "nbd_drives", "nbd_hits", "nbd_rate", "lift", "lift_low", "lift_high"
+    )
+
+
 def bd_share_by_season(drives: DataFrame) -> DataFrame:
     """Study drives per season and the share after a big defensive play; needs ``season``."""
     return (

@@ -241,6 +241,11 @@ def trigger_type_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.trigger_type_outcomes(_drives(spark, data_dir))
 
 
+def trigger_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring lift per kind of big defensive play with a 95% interval, to rank the kinds."""
+    return A.trigger_lift_intervals(_drives(spark, data_dir))
+
+
 def bd_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.bd_share_by_season(_drives(spark, data_dir, "season"))
 

@@ -131,3 +131,42 @@ def test_bootstrap_interval_brackets_lift(spark):
     assert r.lift == pytest.approx(0.3 / 0.2)
     assert r.lower < r.lift < r.upper
     assert r.replicates >= 4000
+
+
+def test_trigger_lift_intervals_by_hand(spark):
+    from drivelab.config import TRIGGERS
+    from drivelab.plans.analyses import trigger_lift_intervals
+
+    # Made-up drives: (cohort, trigger counts, result).  One drive follows two kinds,
+    # one has a count of 2 (not a big-play drive for that kind), safety drives never score.
+    spec = (
+        [("BD_Drive", {"interception": 1}, "touchdown")] * 3
+        + [("BD_Drive", {"interception": 1}, "no points")] * 2
+        + [("BD_Drive", {"interception": 1, "fumble_lost": 1}, "field goal")]
+        + [("BD_Drive", {"fumble_lost": 1}, "no points")] * 2
+        + [("BD_Drive", {"safety": 1}, "no points")] * 2
+        + [("NBD_Drive", {"fourth_down_failed": 2}, "touchdown")]
+        + [("NBD_Drive", {}, "touchdown")] * 2
+        + [("NBD_Drive", {}, "no points")] * 7
+    )
+    rows = [(c, *[k.get(t, 0) for t in TRIGGERS], r) for c, k, r in spec]
+    schema = "BD_drive string, " + ", ".join(f"drive_after_{t} long" for t in TRIGGERS) + ", drive_result string"
+    got = {r.trigger: r for r in trigger_lift_intervals(spark.createDataFrame(rows, schema)).collect()}
+    assert list(got) == list(TRIGGERS)
+    nbd_n, nbd_y = 10, 3
+    for t in TRIGGERS:
+        mine = [(k, r) for c, k, r in spec if k.get(t) == 1]
+        n, y = len(mine), sum(r in ("touchdown", "field goal") for _, r in mine)
+        row = got[t]
+        assert (row.drives, row.hits, row.nbd_drives, row.nbd_hits) == (n, y, nbd_n, nbd_y)
+        if n == 0:
+            assert row.rate is None and row.lift is None
+            continue
+        lift = (y / n) / (nbd_y / nbd_n)
+        assert row.lift == pytest.approx(lift)
+        if y == 0:
+            assert row.lift_low is None and row.lift_high is None
+        else:
+            se = math.sqrt(1 / y - 1 / n + 1 / nbd_y - 1 / nbd_n)
+            assert row.lift_low == pytest.approx(lift * math.exp(-1.959963984540054 * se))
+            assert row.lift_high == pytest.approx(lift * math.exp(1.959963984540054 * se))
