@@ -468,8 +468,15 @@ def streaming_play_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_drive_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drive-result shares over every play landed so far by the streaming ingest."""
-    return A.drive_result_distribution(D.drive_table(_landed(spark, data_dir, typed=True)))
+    """Drive-result shares over every play landed so far by the streaming ingest.
+
+    The drive table behind the shares is kept by the per-game refresh, so a
+    run after new plays land rebuilds only the games they touch (and the
+    games whose previous play moved with them) instead of every drive.
+    """
+    plays = _landed(spark, data_dir, typed=True)
+    table = RF.refresh_drive_table(spark, plays, _stream_dir(spark, data_dir, "landed_drive_table_versions"))
+    return A.drive_result_distribution(table)
 
 
 def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from drivelab.plans import corrections as C
 from drivelab.plans import drives as D
 from drivelab.sources import plays as S
 from drivelab.streaming import feeds as SF
+from drivelab.streaming import refresh as RF
 
 
 def _rows(df):
@@ -42,9 +43,13 @@ def test_landing_two_deliveries_equals_batch_ingest(spark, feed):
     plays = feed["plays"]
     # Later deliveries carry late rows; deliver the newest rows first to mimic rows months late.
     _deliver(plays.where(F.col("__t") > feed["cut"]), inbox, "part1")
-    first = SF.land_plays(spark, inbox, table, ckpt).count()
+    state = os.path.join(feed["root"], "drive_table_versions")
+    first_landed = SF.land_plays(spark, inbox, table, ckpt)
+    first = first_landed.count()
+    RF.refresh_drive_table(spark, first_landed, state)
     _deliver(plays.where(F.col("__t") <= feed["cut"]), inbox, "part2")
     landed = SF.land_plays(spark, inbox, table, ckpt)
+    refreshed = RF.refresh_drive_table(spark, landed, state)
     again = SF.land_plays(spark, inbox, table, ckpt)
     batch = S.read_pro_plays(spark, os.path.join(feed["src"], "pro_plays.parquet"))
     assert 0 < first < landed.count()
@@ -53,6 +58,8 @@ def test_landing_two_deliveries_equals_batch_ingest(spark, feed):
     # Late rows reach the drive results.
     assert _rows(A.drive_result_distribution(D.drive_table(landed))) == _rows(
         A.drive_result_distribution(D.drive_table(batch)))
+    # Refreshing after each delivery (rebuilding only touched games) ends at the batch table.
+    assert _rows(refreshed) == _rows(D.drive_table(batch))
 
 
 def test_corrections_merge_in_any_order(spark, feed):
