@@ -122,6 +122,15 @@ def qualifying_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> Data
 # Values of the previous qualifying play that the five flags look at.
 LAGGED = ("interception", "fumble_lost", "fourth_down_failed", "safety", "punt_blocked", "touchdown", "fg_blocked")
 
+# Play columns the flags, the roll-up and the named drive extras read.  The
+# previous-row scan writes its rows to the checkpoint folder, where column
+# pruning cannot reach, so the plays are cut to these first (leaving out
+# free text such as the play description).
+PLAY_INPUTS = (
+    "play_key", "season", "game_id", "play_seq", *DRIVE_KEYS[1:], "play_type", "yards_gained", "touchdown",
+    "safety", "interception", "fumble_lost", "fourth_down_failed", "punt_blocked", "field_goal_result",
+)
+
 
 def with_fg_blocked(qualifying: DataFrame) -> DataFrame:
     return qualifying.withColumn(
@@ -132,7 +141,7 @@ def with_fg_blocked(qualifying: DataFrame) -> DataFrame:
 def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Add the five after_* flags, judged on the previous qualifying play."""
     within = ("game_id",) if cfg.lag_scope == "game" else ()
-    q = previous_row(with_fg_blocked(qualifying), LAGGED, segment=("season", "game_id"), seq="play_seq",
+    q = previous_row(with_fg_blocked(qualifying.select(*PLAY_INPUTS)), LAGGED, segment=("season", "game_id"), seq="play_seq",
                      ties=("play_key",), within=within, out="__prev", position="__pos")
     return flags_from_previous(q)
 
@@ -144,8 +153,9 @@ def with_triggers_carried(qualifying: DataFrame, carry: DataFrame) -> DataFrame:
     values of the qualifying play before the sequence's first one (null for
     the very first sequence).  Used to rebuild some games without the rest.
     """
-    q = previous_row(with_fg_blocked(qualifying), LAGGED, segment=("season", "game_id"), seq="play_seq",
-                     ties=("play_key",), within=("season", "game_id"), out="__seq_prev", position="__pos")
+    q = previous_row(with_fg_blocked(qualifying.select(*PLAY_INPUTS)), LAGGED, segment=("season", "game_id"),
+                     seq="play_seq", ties=("play_key",), within=("season", "game_id"), out="__seq_prev",
+                     position="__pos")
     q = (q.join(carry.select("season", "game_id", F.col("__carry").alias("__start_prev")),
                 ["season", "game_id"], "left")
          .withColumn("__prev", F.coalesce(F.col("__seq_prev"), F.col("__start_prev")))
@@ -186,7 +196,8 @@ def roll_up(flagged: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict |
 
     ``extras`` maps further output names to aggregate expressions computed in
     the same pass (for example the first play's type or the drive length), so
-    per-drive facts never need a second scan and join.
+    per-drive facts never need a second scan and join.  They read the
+    columns in ``PLAY_INPUTS``.
     """
     extras = dict(extras or {})
     order = F.col(ORDER)
@@ -276,7 +287,7 @@ def drive_extras(*names: str) -> dict:
 
 
 __all__ = [
-    "DRIVE_KEYS", "DRIVE_TABLE_COLUMNS", "ROLL_UP_COLUMNS", "PRO_ORDER",
+    "DRIVE_KEYS", "DRIVE_TABLE_COLUMNS", "ROLL_UP_COLUMNS", "PRO_ORDER", "PLAY_INPUTS",
     "eligible_plays", "drive_starts", "qualifying_plays", "qualifying_plays_full", "with_triggers",
     "big_play_triggers", "roll_up", "drive_roll_up", "classify_drives", "drive_table", "drive_extras",
 ]

@@ -23,14 +23,25 @@ def _turnover() -> F.Column:
     return F.when((F.col("interception") == 1) | (F.col("fumble_lost") == 1), 1).otherwise(0)
 
 
+# Play columns the pro turnover drives and drive progress read.  The
+# previous-row scan checkpoints its rows, where column pruning cannot reach,
+# so plays are cut to these first.
+TURNOVER_INPUTS = ("play_key", "season", "game_id", "play_seq", "drive", "play_type", "special", "yardline_100",
+                   "td_team", "interception", "fumble_lost")
+
+# College columns the college turnover drive table reads.
+COLLEGE_TURNOVER_INPUTS = ("play_id", "season", "game_id", "play_seq", "drive_id", "drive_start_yards_to_goal",
+                           "turnover", "touchdown")
+
+
 def with_turnover_flag(plays: DataFrame) -> DataFrame:
-    """Typed pro plays plus ``drive_after_turnover``: the previous row's turnover flag (1/0).
+    """Typed pro plays (``TURNOVER_INPUTS``) plus ``drive_after_turnover``: the previous row's turnover flag (1/0).
 
     The previous row is taken over the whole table in (season, game_id,
     play_seq, play_key) order; the very first row gets null.
     """
     p = previous_row(
-        plays.withColumn("__to", _turnover()), ("__to",),
+        plays.select(*TURNOVER_INPUTS).withColumn("__to", _turnover()), ("__to",),
         segment=("season", "game_id"), seq="play_seq", ties=("play_key",), out="__prev",
         position="copy_pos",
     )
@@ -109,7 +120,8 @@ def college_turnover_drive_table(plays: DataFrame) -> DataFrame:
     and the group is dropped.
     """
     p = previous_row(
-        plays, ("turnover",), segment=("season", "game_id"), seq="play_seq", ties=("play_id",), out="__prev"
+        plays.select(*COLLEGE_TURNOVER_INPUTS), ("turnover",), segment=("season", "game_id"), seq="play_seq",
+        ties=("play_id",), out="__prev"
     )
     return (
         p.withColumn("starting_position", field_bucket("drive_start_yards_to_goal"))
