@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drivelab.llm.joins import sized
 from drivelab.session import ensure_checkpoint_dir
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns a, b): the smallest node it is linked with.
 
-    Each node points to a smaller one of its component.  In every pass nodes
-    and the nodes they point to learn the smallest grandparent among their
-    neighbours, so the number of passes grows with the logarithm of the
-    longest chain.  Each pass is checkpointed.
+    In every pass each node joins its smallest neighbour, and the links are
+    rewritten between the nodes that are left, until none remains.  Nodes that
+    hang on one hub are done after the first pass; chains shrink to a fraction.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
-        "a <> b").distinct().checkpoint()
-    parents = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
-        "node", F.least("node", "least").alias("parent")).checkpoint()
-    while True:
-        grand = parents.alias("p").join(parents.alias("g"), F.col("p.parent") == F.col("g.node")).select(
-            "p.node", "p.parent", F.col("g.parent").alias("grand")).checkpoint()
-        heard = both.join(grand.select(F.col("node").alias("b"), F.col("grand").alias("offer")), "b").select(
-            F.col("a").alias("node"), "offer").groupBy("node").agg(F.min("offer").alias("offer"))
-        told = heard.join(grand, "node").select("node", "parent", "grand", "offer").checkpoint()
-        offers = told.select("node", F.least("grand", "offer").alias("parent")).unionAll(
-            told.select(F.col("parent").alias("node"), F.col("offer").alias("parent")))
-        after = offers.groupBy("node").agg(F.min("parent").alias("parent")).checkpoint()
-        changed = after.alias("n").join(parents.alias("o"), "node").where("n.parent <> o.parent").limit(1).count()
-        parents = after
-        if not changed:
-            return parents.select("node", F.col("parent").alias("component"))
+    left = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    names = None
+    while names is None or not left.isEmpty():
+        ends = left.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("near")),
+                                             F.struct(F.col("b").alias("node"), F.col("a").alias("near")))).alias("e"))
+        joined = ends.groupBy("e.node").agg(F.min("e.near").alias("into")).checkpoint()
+        into = sized(joined)
+        # A node may have joined one that joined another in turn.
+        joined = joined.alias("n").join(into.alias("m"), F.col("n.into") == F.col("m.node")).select(
+            "n.node", F.col("m.into").alias("into")).checkpoint()
+        into = sized(joined)
+        names = joined.withColumnRenamed("into", "component") if names is None else names.join(
+            into.withColumnRenamed("node", "component"), "component", "left").select(
+            "node", F.coalesce("into", "component").alias("component")).checkpoint()
+        left = left.join(into.select(F.col("node").alias("a"), F.col("into").alias("x")), "a").join(
+            into.select(F.col("node").alias("b"), F.col("into").alias("y")), "b").where("x <> y").select(
+            F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+    return names

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from drivelab.llm.components import components
+from drivelab.llm.joins import sized
 from drivelab.llm.text import SHINGLE_WORDS, mix, shingle_hashes
 from drivelab.session import ensure_checkpoint_dir
 
@@ -136,14 +137,21 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) that are links: first by their registers, then by their full sets."""
-    regs = sketches.select("id", "registers")
+    regs = _of_pairs(sketches.select("id", "registers"), pairs)
     likely = (pairs.join(regs.alias("x"), F.col("a") == F.col("x.id")).join(regs.alias("y"), F.col("b") == F.col("y.id"))
               .where(_possible("x.registers", "y.registers")).select("a", "b")).checkpoint()
+    texts = _of_pairs(texts, likely)
     return (likely.join(texts.alias("x"), F.col("a") == F.col("x.id")).select("a", "b", F.col("x.text").alias("other"))
             .join(texts.alias("y"), F.col("b") == F.col("y.id"))
             .where(_linked("other", "y.text")).select("a", "b")).checkpoint()
 
 
+def _of_pairs(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose id stands in ``pairs``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    return table.join(sized(ids), "id", "left_semi")
+
+
 def _meet_by_rare_shingles(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``docs`` (id, component) of different components; holds every link between such.
 
@@ -155,7 +163,7 @@ def _meet_by_rare_shingles(docs: DataFrame, texts: DataFrame) -> DataFrame:
     def shingles(text: pd.Series) -> pd.Series:
         return text.map(lambda t: shingle_set(t).view(np.int64))
 
-    sets = docs.join(texts, "id").select("id", "component", F.explode(shingles("text")).alias("shingle")).checkpoint()
+    sets = texts.join(sized(docs), "id").select("id", "component", F.explode(shingles("text")).alias("shingle")).checkpoint()
     shared = sets.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     ordered = sets.join(shared, "shingle", "left").groupBy("id", "component").agg(F.array_sort(F.collect_list(
         F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
@@ -167,7 +175,7 @@ def _meet_by_rare_shingles(docs: DataFrame, texts: DataFrame) -> DataFrame:
     # From the first common shingle on, enough must be left of both sets.
     enough = f"least(x.rest, y.rest) * {100 + SIMILARITY} >= {SIMILARITY} * (x.size + y.size)"
     return rare.alias("x").join(rare.alias("y"), "shingle").where(f"x.component < y.component AND {enough}").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().checkpoint()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,15 +193,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = sketches.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"))
 
-    firsts = linkable.join(classes, "set_key").where("id = first").select("id", "registers").dropDuplicates(["id"])
-    firsts = firsts.checkpoint()
+    firsts = linkable.join(sized(classes.select(F.col("first").alias("id"))), "id", "left_semi").select(
+        "id", "registers").checkpoint()
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keyed = firsts.select("id", F.explode(_bands("registers")).alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select(
         "key", "hub").checkpoint()
     met = keyed.join(hubs, "key").select("key", "id", "hub").checkpoint()
-    links = _confirmed(met.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
-                       firsts, texts)
+    links = _confirmed(met.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+                       .checkpoint(), firsts, texts)
     found = components(links)
 
     # Documents of one key that are still in different components meet each other.
@@ -202,10 +210,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("key")
     apart = named.join(mixed.checkpoint(), "key").checkpoint()
-    more = _confirmed(_meet_by_rare_shingles(apart.select("id", "component").distinct(), texts), firsts, texts)
-    if not more.isEmpty():
-        found = components(links.unionAll(more)).checkpoint()
+    more = _confirmed(_meet_by_rare_shingles(apart.select("id", "component").distinct().checkpoint(), texts), firsts, texts)
+    found = components(links.unionAll(more)) if not more.isEmpty() else found
     component = F.coalesce("component", "first")
-    return members.join(found.withColumnRenamed("node", "first"), "first", "left").select(
+    return members.join(sized(found).withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drivelab.llm.joins import sized
 from drivelab.session import ensure_checkpoint_dir
 
 MAGIC = "WARC/1.0\r\n"
 MIN_REVISIT_BYTES = 1000
-# Revisits up to this number (24 bytes each) are sent to every task, more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 
 _RECORD = ("id string, type string, url string, refers_to string, payload_bytes long, payload_digest string, "
            "intact boolean")
@@ -39,13 +38,7 @@ def find_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str =
         F.col(id_col).alias("id"), F.sha1(payload_col).alias("digest"))
     repeated = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("least")).where(
         "least < refers_to").select("digest", "refers_to").checkpoint()
-    return _fitted(digests, repeated, "digest").where("id < refers_to").select("id", "refers_to").distinct().checkpoint()
-
-
-def _fitted(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a stored table: sent to every task if it is small, else by a shuffle."""
-    small = right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return left.join(F.broadcast(right) if small else right, key, how)
+    return digests.join(sized(repeated), "digest").where("id < refers_to").select("id", "refers_to").distinct().checkpoint()
 
 
 def _header(name: str, value: Column) -> Column:
@@ -62,8 +55,8 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     ``urn:page:`` and the row's id; rows with a null id have none.
     """
     revisits = find_revisits(pages, id_col, payload_col, min_bytes)
-    rows = _fitted(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                                F.coalesce(payload_col, F.lit("")).alias("payload")), revisits, "id", "left")
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+                        F.coalesce(payload_col, F.lit("")).alias("payload")).join(sized(revisits), "id", "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
                     _header("Content-Length", F.octet_length("payload")), F.lit("\r\n"))
