@@ -99,45 +99,43 @@ def fit(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: s
     # At most 2 * per_class ids: small enough to send to every task at any input size.
     sample = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(
         F.broadcast(chosen), "id")
-    rows = sample.select("toxic", _buckets_udf()(F.col("text")).alias("buckets")).toPandas()
-    if toxic and clean and rows["toxic"].nunique() == 2:
-        return _fit(rows["toxic"].to_numpy(), rows["buckets"].tolist(), toxic / clean)
+    rows = sample.select("toxic", _buckets_udf()(F.col("text")).alias("buckets")).collect()
+    if toxic and clean and len({r["toxic"] for r in rows}) == 2:
+        return _fit(np.array([r["toxic"] for r in rows]), [np.frombuffer(r["buckets"], np.int32) for r in rows], toxic / clean)
     share = toxic / max(1, toxic + clean)
     share = min(max(share, 1e-6), 1 - 1e-6)
     return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), float(np.log(share / (1 - share))))
 
 
 def _buckets_udf():
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def buckets(text: pd.Series) -> pd.Series:
-        return text.map(ngram_buckets)
+        return text.map(lambda t: ngram_buckets(t).tobytes())
 
     return buckets
 
 
 def _fit(toxic: np.ndarray, docs: list[np.ndarray], odds: float) -> ToxicityModel:
-    sizes = np.array([len(d) for d in docs])
-    flat = np.concatenate(docs)
-    row = np.repeat(np.arange(len(docs)), sizes)
-    width = 1 << BUCKET_BITS
-    pos = np.bincount(flat[toxic[row] == 1], minlength=width).astype(np.float32)
-    neg = np.bincount(flat[toxic[row] == 0], minlength=width).astype(np.float32)
+    pos, neg = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+    for label, doc in zip(toxic, docs, strict=True):
+        (pos if label else neg)[doc] += 1
     n_pos, n_neg = max(1, int((toxic == 1).sum())), max(1, int((toxic == 0).sum()))
-    ratio = np.log((pos + 1) / (n_pos + 2)) - np.log((neg + 1) / (n_neg + 2))
     # Keep the n-grams whose share differs most, in standard errors, between the classes.
+    known = np.flatnonzero(pos + neg >= min(MIN_TEXTS, len(docs) // 4))
+    pos, neg = pos[known], neg[known]
     share = (pos + neg) / (n_pos + n_neg)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n_pos + 1 / n_neg))
-    strength = np.where(pos + neg >= min(MIN_TEXTS, len(docs) // 4), np.abs(pos / n_pos - neg / n_neg) / spread, 0)
-    keep = np.flatnonzero(strength >= 4)
-    if len(keep) > MAX_FEATURES:
-        keep = np.sort(keep[np.argsort(-strength[keep], kind="stable")[:MAX_FEATURES]])
-    column = np.full(width, -1, np.int32)
+    strength = np.abs(pos / n_pos - neg / n_neg) / spread
+    best = np.sort(np.argsort(-strength, kind="stable")[: min(MAX_FEATURES, int((strength >= 4).sum()))])
+    keep, ratio = known[best], np.log((pos[best] + 1) / (n_pos + 2)) - np.log((neg[best] + 1) / (n_neg + 2))
+    column = np.full(1 << BUCKET_BITS, -1, np.int32)
     column[keep] = np.arange(len(keep))
-    used = column[flat] >= 0
-    weights, intercept = _logistic(row[used], column[flat[used]], ratio[keep], toxic.astype(np.float64), len(docs))
+    hits = [c[c >= 0] for c in (column[doc] for doc in docs)]
+    row = np.repeat(np.arange(len(docs)), [len(h) for h in hits])
+    weights, intercept = _logistic(row, np.concatenate(hits), ratio, toxic.astype(np.float64), len(docs))
     # The classes were sampled apart: restore their odds among all labels.
     intercept += np.log(odds) - np.log(n_pos / n_neg)
-    return ToxicityModel(keep.astype(np.int32), (weights * ratio[keep]).astype(np.float32), float(intercept))
+    return ToxicityModel(keep.astype(np.int32), (weights * ratio).astype(np.float32), float(intercept))
 
 
 def _logistic(row, col, scale, y, n, penalty=1e-3, steps=300):
