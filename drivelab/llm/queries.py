@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from drivelab.llm import (html_text, near_dedup, packing, quality_rules, sentencepiece_codec, substring_dedup, toxicity,
                           url_filter, warc)
+from drivelab.llm.text import bound_batches
 from drivelab.session import ensure_checkpoint_dir, output_path
 
 # Hosts and paths with a verdict of their own; the longest that fits a URL decides.
@@ -24,6 +25,7 @@ BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

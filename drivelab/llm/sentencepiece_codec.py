@@ -21,11 +21,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 SPACE = "▁"
 _UNKNOWN, _CONTROL, _USER, _BYTE = 2, 3, 4, 6
-_MAX_CACHED = 1 << 20
+_MAX_CACHED = 800_000
+_TOGETHER = 64  # texts whose new words are encoded in one batch
+_THREADS = 4  # parts of a batch that the library may encode in parallel
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -73,6 +75,7 @@ class Model:
         self.charsmap = norm.get(2, b"")
         self.dummy_prefix = bool(norm.get(3, 1))
         self.squeeze_spaces = bool(norm.get(4, 1))
+        self.across_words = any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _, _ in self.pieces)
 
     def tokenizer(self) -> Tokenizer:
         """The equal tokenizer; it adds no dummy prefix and leaves ``clean`` to the caller."""
@@ -87,6 +90,8 @@ class Model:
             model = models.Unigram([(p, s) for p, s, _ in self.pieces], unk_id=unknown, byte_fallback=self.byte_fallback)
         out = Tokenizer(model)
         out.normalizer = normalizers.Replace(" ", SPACE)
+        if not self.across_words:
+            out.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), "isolated")
         out.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()])
         return out
 
@@ -108,39 +113,53 @@ class Codec:
         self.tokenizer, self.clean = self.model.tokenizer(), self.model.cleaner()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
         # A word with the spaces before it, unless some piece reaches beyond a word.
-        across = any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _, _ in self.model.pieces)
-        self.words = re.compile(b"(?s).+" if across else b" *[^ ]+| +")
+        self.words = re.compile(b"(?s).+" if self.model.across_words else b" *[^ ]+| +")
         self.known: dict[bytes, bytes] = {}
         self.differ: set[bytes] = set()
         self.bytes_of = [bytes([int(p[3:5], 16)]) if kind == _BYTE else b"" if kind == _CONTROL
                          else " ⁇ ".encode() if kind == _UNKNOWN else p.replace(SPACE, " ").encode()
                          for p, _, kind in self.model.pieces]
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, bool]:
-        """Ids of the whole text, and whether both libraries agree on all of its words."""
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, bool]]:
+        """For each text the ids of all of it, and whether both libraries agree on all of its words."""
+        out = []
+        for start in range(0, len(texts), _TOGETHER):
+            split = [self._split(text) for text in texts[start : start + _TOGETHER]]
+            if len(self.known) > _MAX_CACHED:
+                self.known.clear()
+            self._learn([w for w in set().union(*split) if w not in self.known])
+            out += [(np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4"),
+                     not self.differ or self.differ.isdisjoint(words)) for words in split]
+        return out
+
+    def _split(self, text: str | None) -> list[bytes]:
         text = text or ""
         if self.clean:
             text = self.clean.normalize_str(text)
         if text and self.model.dummy_prefix:
             text = " " + text
-        words = self.words.findall(text.replace(SPACE, " ").encode("utf-8", "replace"))
-        if new := {w for w in words if w not in self.known}:
-            if len(self.known) > _MAX_CACHED:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-        return ids, not self.differ or self.differ.isdisjoint(words)
+        return self.words.findall(text.replace(SPACE, " ").encode("utf-8", "replace"))
 
     def _learn(self, words: list[bytes]) -> None:
+        """Encode new words in a few joined texts, in parallel; words of spaces alone and differing texts go one by one."""
         texts = [w.decode() for w in words]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for word, text, encoding in zip(words, texts, found, strict=True):
-            ids = encoding.ids
-            if ids != (own := self._original_ids(text)):
-                self.differ.add(word)
-                ids = own
-            self.known[word] = np.array(ids, "<u4").tobytes()
+        joined = [t for t in texts if t[:1] == " " and t.strip(" ")] if self.model.dummy_prefix else []
+        alone = [t for t in texts if not (self.model.dummy_prefix and t[:1] == " " and t.strip(" "))]
+        parts = [joined[i::_THREADS] for i in range(_THREADS) if joined[i::_THREADS]]
+        found = self.tokenizer.encode_batch(["".join(p) for p in parts], add_special_tokens=False)
+        for part, encoding in zip(parts, found, strict=True):
+            if encoding.ids != self.original.encode("".join(part)[1:]):
+                alone += part
+                continue
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            starts = np.cumsum([0, *map(len, part)])
+            cuts = (4 * np.searchsorted([a for a, _ in encoding.offsets], starts)).tolist()
+            self.known.update((t.encode(), ids[a:b]) for t, a, b in zip(part, cuts, cuts[1:], strict=False))
+        for text, encoding in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            ids = self._original_ids(text)
+            if ids != encoding.ids:
+                self.differ.add(text.encode())
+            self.known[text.encode()] = np.array(ids, "<u4").tobytes()
 
     def _original_ids(self, text: str) -> list[int]:
         if self.model.dummy_prefix and text[:1] == " ":
@@ -165,7 +184,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_path)
         for batch in batches:
-            rows = [codec.encode(text.as_py()) for text in batch.column(1)]
+            rows = codec.encode(batch.column(1).to_pylist())
             yield pa.record_batch([batch.column(0), pa.array([len(ids) for ids, _ in rows], pa.int64()),
                                    pa.array([ids.tobytes() for ids, _ in rows], pa.binary()),
                                    pa.array([same for _, same in rows], pa.bool_())],

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import SparkSession
 
 SHINGLE_WORDS = 5
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
@@ -45,3 +46,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 def shingle_hashes(words: list[bytes], width: int = SHINGLE_WORDS) -> np.ndarray:
     """Hashes of all ``width``-word shingles; a shorter text is one shingle, an empty one has none."""
     return window_hashes(word_hashes(words), min(width, len(words)) or 1)
+
+
+def bound_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let Python tasks of this session take at most ``rows`` rows at a time.
+
+    Texts are long, so Spark's usual 10,000 rows take much memory in each task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
