@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 CAPACITY = 4096
 END_ID = 1
-_MAX_CACHED = 1 << 20
+_MAX_CACHED = 500_000
 
 
 class WordEncoder:
