@@ -64,8 +64,11 @@ def apply_corrections(plays: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(upserted)
 
 
-def as_of(plays: DataFrame, updates: DataFrame, moment: dt.datetime) -> DataFrame:
-    """The corrected play table as known at ``moment``: later arrivals and corrections are ignored."""
+def as_of(plays: DataFrame, updates: DataFrame, moment: dt.datetime | str) -> DataFrame:
+    """The corrected play table as known at ``moment``: later arrivals and corrections are ignored.
+
+    A moment given as text is read in the session's time zone.
+    """
     ts = F.lit(moment).cast("timestamp")
     return apply_corrections(plays.where(F.col("ingested_at") <= ts), updates.where(F.col("updated_at") <= ts))
 

@@ -102,7 +102,7 @@ def permutation_test(spark: SparkSession, drives: DataFrame, hit: F.Column, rela
         for pdf in batches:
             for part in pdf["id"]:
                 rng = np.random.default_rng([seed, int(part)])
-                x = rng.hypergeometric(hits, n_bd + n_nbd - hits, n_bd, size=per_task)
+                x = draw_hypergeometric(rng, hits, n_bd + n_nbd - hits, n_bd, per_task)
                 gap = x / n_bd - (hits - x) / n_nbd
                 yield pd.DataFrame({"extreme": [int(np.sum(np.abs(gap) >= abs(observed) - 1e-12))],
                                     "draws": [per_task]})
@@ -117,6 +117,25 @@ def permutation_test(spark: SparkSession, drives: DataFrame, hit: F.Column, rela
     )
 
 
+def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int, size: int) -> np.ndarray:
+    """Numbers of good items among ``drawn`` ones, for counts of any size.
+
+    Probabilities relative to the mode follow from the ratio of neighbours;
+    values beyond 12 standard deviations are too rare to matter.
+    """
+    total = good + bad
+    low, high = max(0, drawn - bad), min(good, drawn)
+    mode = min(max((drawn + 1) * (good + 1) // (total + 2), low), high)
+    spread = math.sqrt(drawn / total * good / total * bad * max(total - drawn, 0) / max(total - 1, 1))
+    reach = int(12 * spread) + 12
+    low, high = max(low, mode - reach), min(high, mode + reach)
+    x = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - x) * (drawn - x)) - np.log((x + 1) * (bad - drawn + x + 1))
+    weights = np.concatenate([[0.0], np.cumsum(steps)])
+    share = np.cumsum(np.exp(weights - weights.max()))
+    return low + np.minimum(np.searchsorted(share / share[-1], rng.random(size), side="right"), high - low)
+
+
 def bootstrap_lift(spark: SparkSession, drives: DataFrame, hit: F.Column, replicates: int = 4000,
                    level: float = 0.95, seed: int = 11) -> DataFrame:
     """Percentile bootstrap interval of lift = BD hit rate / NBD hit rate.
@@ -182,7 +201,8 @@ def mantel_haenszel_odds_ratio(drives: DataFrame, hit: F.Column) -> DataFrame:
     per = cohort_counts(drives, hit, ["starting_position"]).withColumn(
         "n", F.col("a") + F.col("b") + F.col("c") + F.col("d"))
     return per.agg(
-        ratio(F.sum(F.col("a") * F.col("d") / F.col("n")), F.sum(F.col("b") * F.col("c") / F.col("n")))
+        ratio(F.sum(F.col("a").cast("double") * F.col("d") / F.col("n")),
+              F.sum(F.col("b").cast("double") * F.col("c") / F.col("n")))
         .alias("odds_ratio"),
         F.count_if((F.col("a") + F.col("b") > 0) & (F.col("c") + F.col("d") > 0)).alias("strata"),
     )

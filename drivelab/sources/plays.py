@@ -75,11 +75,11 @@ def read_games(spark: SparkSession, path: str) -> DataFrame:
 def write_by_season(df: DataFrame, path: str) -> None:
     """Write a play table partitioned by season.
 
-    Dynamic partition overwrite replaces exactly the seasons being written, so
-    a rerun after a failure leaves one copy of each season and keeps others.
+    The whole table is replaced, so a rerun leaves one copy of each season, and
+    a season without rows this time is gone.
     """
     (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static")
        .partitionBy("season")
        .parquet(path))
 
@@ -122,6 +122,7 @@ def write_tsv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
        .option("sep", "\t").option("header", True)
        .option("nullValue", "").option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("quoteAll", False).option("escapeQuotes", False).option("quote", "\u0000")
        .csv(path))
 

@@ -82,7 +82,7 @@ def merge_corrections(spark: SparkSession, source: str, state: str, checkpoint:
         # state is carried over as it is.  The batch is read several times.
         batch.persist()
         cols = batch.columns
-        previous = latest_version(spark, state)
+        previous = latest_version(spark, state, before=batch_id)
         if previous is None:
             merged = winning_corrections(batch).select(*cols)
         else:
@@ -101,8 +101,12 @@ def merge_corrections(spark: SparkSession, source: str, state: str, checkpoint:
     return spark.read.schema(S.RAW_PRO_PLAY_UPDATES).parquet(current)
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the highest committed ``v=N`` sub-folder of ``folder`` (one with a _SUCCESS marker)."""
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Path of the highest committed ``v=N`` sub-folder of ``folder`` (one with a _SUCCESS marker).
+
+    ``before`` leaves out versions from that number on, so a batch that is
+    repeated after a stop doesn't read what it is about to write again.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -112,7 +116,7 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     done = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (before is None or int(name[2:]) < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             done.append(name)
     return posixpath.join(folder, max(done)) if done else None
 
@@ -133,7 +137,7 @@ def daily_arrival_counts(spark: SparkSession, source: str, state: str, checkpoin
     def fold(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice below; keep it so the stateful plan runs once.
         batch.persist()
-        previous = latest_version(spark, state)
+        previous = latest_version(spark, state, before=batch_id)
         merged = batch
         if previous is not None:
             merged = spark.read.parquet(previous).join(batch.select(*keys), keys, "left_anti").unionByName(batch)

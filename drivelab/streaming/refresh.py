@@ -35,10 +35,11 @@ from drivelab.streaming.feeds import latest_version, next_version
 def game_fingerprints(plays: DataFrame) -> DataFrame:
     """Per game_id: row count and order-free hashes of its rows (copies included)."""
     h = F.xxhash64(*[F.col(c) for c in plays.columns])
+    wide = "decimal(20,0)"  # sums of any number of rows fit
     return plays.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.shiftrightunsigned(h, 32)).alias("hash_hi"),
-        F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias("hash_lo"),
+        F.sum(F.shiftrightunsigned(h, 32).cast(wide)).alias("hash_hi"),
+        F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF)).cast(wide)).alias("hash_lo"),
         F.bit_xor(h).alias("hash_xor"),
     )
 

@@ -9,7 +9,6 @@ overwrite semantics, so a rerun after a failure replaces its output.
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
 import posixpath
 
@@ -333,8 +332,7 @@ def upsert_play_corrections(spark: SparkSession, data_dir: str, out: str | None
 
 
 def plays_as_of(spark: SparkSession, data_dir: str, moment: str = "2015-01-01 00:00:00") -> DataFrame:
-    return C.as_of(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir),
-                   _dt.datetime.fromisoformat(moment))
+    return C.as_of(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir), moment)
 
 
 def correction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
