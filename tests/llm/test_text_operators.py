@@ -147,6 +147,19 @@ def test_repeated_passages_are_found_and_removed(spark):
     assert all(left[i] == texts[i] for i in range(4, 8))
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    rng = random.Random(8)
+    copied, edited = sentence(rng, 60).split(), sentence(rng, 60).split()
+    # Earlier documents hold every phrase of both passages, but none holds a passage.
+    texts = [f"{sentence(rng, 80)} {' '.join(p[k : k + 14])} {sentence(rng, 80)}" for p in (copied, edited) for k in range(0, 60, 10)]
+    n = len(texts)
+    for passage in (copied, copied, edited, [*edited[:30], "edit", *edited[31:]]):
+        texts.append(f"{sentence(rng, 80)} {' '.join(passage)} {sentence(rng, 80)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = substring_dedup.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.first_id, r.start_word, r.n_words) for r in found) == [(n + 1, n, 80, 60), (n + 3, n + 2, 80, 60)]
+
+
 def test_warc_round_trip_with_records_inside_payloads(spark, tmp_path):
     # Made-up payloads that hold what looks like WARC records.
     fake = warc.MAGIC + "WARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
