@@ -160,6 +160,15 @@ def test_passages_of_common_phrases_are_found(spark):
     assert sorted((r.doc_id, r.first_id, r.start_word, r.n_words) for r in found) == [(n + 1, n, 80, 60), (n + 3, n + 2, 80, 60)]
 
 
+def test_one_agreeing_hash_function_is_enough(spark):
+    rng = random.Random(167)  # here the windows of only one function agree
+    words = sentence(rng, 52).split()
+    copies = [words, [*words[:25], "edit", *words[26:]]]
+    first, later = (f"{sentence(rng, 80)} {' '.join(c)} {sentence(rng, 80)}" for c in copies)
+    found = substring_dedup.repeated_passages(spark.createDataFrame([(0, first), (1, later)], "doc_id long, text string"))
+    assert [(r.doc_id, r.start_word, r.n_words) for r in found.collect()] == [(1, 80, 52)]
+
+
 def test_warc_round_trip_with_records_inside_payloads(spark, tmp_path):
     # Made-up payloads that hold what looks like WARC records.
     fake = warc.MAGIC + "WARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
