@@ -169,6 +169,15 @@ def test_one_agreeing_hash_function_is_enough(spark):
     assert [(r.doc_id, r.start_word, r.n_words) for r in found.collect()] == [(1, 80, 52)]
 
 
+def test_passage_next_to_edited_text_is_found(spark):
+    rng = random.Random(0)
+    words = sentence(rng, 130).split()
+    edited = ["edit" + str(k) if k == 30 or k >= 60 and k % 9 == 6 else w for k, w in enumerate(words)]
+    first, later = (f"{sentence(rng, 80)} {' '.join(c)} {sentence(rng, 80)}" for c in (words, edited))
+    found = substring_dedup.repeated_passages(spark.createDataFrame([(0, first), (1, later)], "doc_id long, text string"))
+    assert [(r.doc_id, r.start_word, r.n_words) for r in found.collect()] == [(1, 80, 60)]
+
+
 def test_warc_round_trip_with_records_inside_payloads(spark, tmp_path):
     # Made-up payloads that hold what looks like WARC records.
     fake = warc.MAGIC + "WARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
