@@ -178,6 +178,16 @@ def test_passage_next_to_edited_text_is_found(spark):
     assert [(r.doc_id, r.start_word, r.n_words) for r in found.collect()] == [(1, 80, 60)]
 
 
+def test_passage_is_found_although_its_sentences_come_again(spark):
+    rng = random.Random(24)
+    passage = sentence(rng, 60).split()
+    again = [w for k in range(0, 60, 10) for w in (sentence(rng, 60), *passage[k : k + 14])]
+    first = " ".join([sentence(rng, 80), *passage, *again])
+    later = f"{sentence(rng, 80)} {' '.join(passage)} {sentence(rng, 80)}"
+    found = substring_dedup.repeated_passages(spark.createDataFrame([(0, first), (1, later)], "doc_id long, text string"))
+    assert [(r.doc_id, r.start_word, r.n_words, r.first_start_word) for r in found.collect()] == [(1, 80, 60, 80)]
+
+
 def test_warc_round_trip_with_records_inside_payloads(spark, tmp_path):
     # Made-up payloads that hold what looks like WARC records.
     fake = warc.MAGIC + "WARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
