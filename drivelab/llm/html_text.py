@@ -6,6 +6,8 @@ adverts, forms, reader comments) leave a gap of empty lines.  The text lengths
 of each line and its next lines are summed: the main text begins where this
 sum surges from nothing and ends where it dives back to nothing, around
 a peak that is high enough.  Text of links doesn't count towards the sum.
+Article elements count as the main text only if the highest peak is in one, so
+teaser cards don't hide a story that stands elsewhere.
 """
 
 from __future__ import annotations
@@ -93,26 +95,31 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by a space; empty for a null page or one without text."""
     lines = page_lines(page or "")
-    if any(inside for _, _, inside in lines):
-        lines = [line if line[2] else ("", 0, False) for line in lines]
-    # Sum of text over each line and the next ones: it is nothing only where a gap begins.
     lengths = [n for _, n, _ in lines] + [0] * WINDOW
-    texts = [t for t, _, _ in lines]
+    marked = _regions([t if inside else "" for t, _, inside in lines], [n if x[2] else 0 for x, n in zip(lines, lengths)])
+    texts = ["" if inside else t for t, _, inside in lines]
+    regions = _regions(texts, lengths := [0 if x[2] else n for x, n in zip(lines, lengths)])
+    if marked and (not regions or max(marked)[0] >= max(regions)[0]):
+        return " ".join(t for t, _, inside in lines if t and inside)
+    if not regions:
+        return ""
+    least = min(MIN_PEAK, max(regions)[0])
+    chosen = [_without_outer_links(lengths, a, b) for peak, a, b in regions if peak >= least]
+    return " ".join(t for a, b in chosen for t in texts[a:b] if t)
+
+
+def _regions(texts: list[str], lengths: list[int]) -> list[tuple[int, int, int]]:
+    """Peak, first line and end of each part between a surge and a dive."""
+    # Sum of text over each line and the next ones: it is nothing only where a gap begins.
     regions, start = [], None
-    for i in range(len(lines) + 1):
+    for i in range(len(texts) + 1):
         empty = not any(texts[i : i + WINDOW])
         if start is None and not empty:
             start = i  # surge
         elif start is not None and empty:
             regions.append((max(sum(lengths[k : k + WINDOW]) for k in range(start, i)), start, i))  # dive
             start = None
-    if not regions:
-        return ""
-    inside = any(line[2] for line in lines)
-    if not inside:
-        least = min(MIN_PEAK, max(regions)[0])
-        regions = [(peak, *_without_outer_links(lengths, a, b)) for peak, a, b in regions if peak >= least]
-    return " ".join(t for _, a, b in regions for t in texts[a:b] if t)
+    return regions
 
 
 def _without_outer_links(lengths: list[int], a: int, b: int) -> tuple[int, int]:

@@ -97,6 +97,12 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "plain", "<!-- x")] == ["", "", "plain", ""]
 
 
+def test_story_outside_of_teaser_cards():
+    story = "A long story in plain words. " * 10
+    page = f"<article>Teaser one</article><div><p>{story}</p></div><article>Teaser two</article>"
+    assert html_text.main_text(page) == story.strip()
+
+
 def test_fingerprints_share_common_runs():
     rng = random.Random(3)
     a, b = sentence(rng, 200), sentence(rng, 200)
