@@ -32,6 +32,7 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _ASIDE = frozenset("head nav header footer aside form menu dialog select button".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+_BOXES = _ARTICLE | {"div", "section", "td"}
 # Words that mark an element as no article text, as whole words of its class, id or role.
 _ASIDE_WORDS = re.compile(
     r"(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*)(?<![a-z0-9])"
@@ -40,9 +41,11 @@ _ASIDE_WORDS = re.compile(
     r"sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z0-9])", re.I)
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of text with their length outside links, and whether each stands in an article; gaps are empty lines."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int, bool, int]]:
+    """Lines of text with their length outside links, whether each stands in an article, and the number of the box
+    around it; gaps are empty lines."""
+    lines: list[tuple[str, int, bool, int]] = []
+    boxes, n_boxes = [("", 0)], 0
     parts: list[str] = []
     plain = articles = links = depth = at = 0
     aside = ""  # tag of the part being left out
@@ -50,7 +53,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     def end_line() -> None:
         nonlocal plain
         if text := " ".join("".join(parts).split()):
-            lines.append((text, plain, articles > 0))
+            lines.append((text, plain, articles > 0, boxes[-1][1]))
         parts.clear()
         plain = 0
 
@@ -79,7 +82,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if opens and tag not in _VOID and tag != "body" and (
                 tag in _ASIDE and not (tag == "header" and articles) or _ASIDE_WORDS.search(m["attrs"])):
             end_line()
-            lines.extend([("", 0, False)] * WINDOW)
+            lines.extend([("", 0, False, 0)] * WINDOW)
             aside, depth = tag, 1
         elif tag == "a":
             links = int(opens)
@@ -87,6 +90,12 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             end_line()
             if tag in _ARTICLE:
                 articles = max(0, articles + (1 if opens else -1))
+            if tag in _BOXES:
+                if opens:
+                    n_boxes += 1
+                    boxes.append((tag, n_boxes))
+                elif at_box := next((k for k in range(len(boxes) - 1, 0, -1) if boxes[k][0] == tag), 0):
+                    del boxes[at_box:]
     add(page[at:])
     end_line()
     return lines
@@ -95,17 +104,23 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by a space; empty for a null page or one without text."""
     lines = page_lines(page or "")
-    lengths = [n for _, n, _ in lines] + [0] * WINDOW
-    marked = _regions([t if inside else "" for t, _, inside in lines], [n if x[2] else 0 for x, n in zip(lines, lengths)])
-    texts = ["" if inside else t for t, _, inside in lines]
+    lengths = [n for _, n, *_ in lines] + [0] * WINDOW
+    marked = _regions([t if inside else "" for t, _, inside, _ in lines], [n if x[2] else 0 for x, n in zip(lines, lengths)])
+    texts = ["" if inside else t for t, _, inside, _ in lines]
     regions = _regions(texts, lengths := [0 if x[2] else n for x, n in zip(lines, lengths)])
     if marked and (not regions or max(marked)[0] >= max(regions)[0]):
-        return " ".join(t for t, _, inside in lines if t and inside)
+        return " ".join(t for t, _, inside, _ in lines if t and inside)
     if not regions:
         return ""
     least = min(MIN_PEAK, max(regions)[0])
-    chosen = [_without_outer_links(lengths, a, b) for peak, a, b in regions if peak >= least]
-    return " ".join(t for a, b in chosen for t in texts[a:b] if t)
+    _, a, b = max(regions)
+    story = {lines[i][3] for i in range(a, b) if lengths[i]}
+    out = []
+    for peak, a, b in regions:
+        a, b = _without_outer_links(lengths, a, b)
+        # A removed part cuts short pieces off the story; they stand in the same box.
+        out += [texts[i] for i in range(a, b) if texts[i] and (peak >= least or lengths[i] and lines[i][3] in story)]
+    return " ".join(out)
 
 
 def _regions(texts: list[str], lengths: list[int]) -> list[tuple[int, int, int]]:

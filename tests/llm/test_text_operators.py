@@ -103,6 +103,13 @@ def test_story_outside_of_teaser_cards():
     assert html_text.main_text(page) == story.strip()
 
 
+def test_removed_parts_do_not_cut_the_story():
+    story = "A long story in plain words. " * 10
+    page = (f"<div>Elsewhere</div><nav>menu</nav><div><h1>Headline</h1><div class=share>share</div><p>{story}</p>"
+            "<div class=ad>buy</div><p>The end.</p></div>")
+    assert html_text.main_text(page) == f"Headline {story}The end."
+
+
 def test_fingerprints_share_common_runs():
     rng = random.Random(3)
     a, b = sentence(rng, 200), sentence(rng, 200)
