@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelab.llm import (html_text, near_dedup, packing, quality_rules, sentencepiece_codec, substring_dedup, toxicity,
-                          url_filter, warc)
+from drivelab.llm import (embedding_whitening, html_text, license_scan, near_dedup, packing, quality_rules,
+                          sentencepiece_codec, substring_dedup, toxicity, url_filter, warc)
 from drivelab.llm.text import bound_batches
 from drivelab.session import ensure_checkpoint_dir, output_path
 
@@ -111,3 +111,16 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     own = docs.select("doc_id", F.sha1(F.coalesce("text", F.lit(""))).alias("own"))
     return back.join(own, "doc_id").select("doc_id", "n_tokens", "ids_crc32", "parity",
                                            (F.col("sha1") == F.col("own")).alias("exact"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    found = license_scan.with_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+                        F.col("license_score").alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which all of them vary most, each scaled to unit variance."""
+    return embedding_whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=8)
