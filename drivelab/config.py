@@ -8,6 +8,9 @@ from dataclasses import dataclass, field
 # spells "no_play" with an underscore; that spelling is deliberately kept.
 DEFAULT_EXCLUDED_PLAY_TYPES = ("kickoff", "extra_point", "no play")
 
+# Their counterparts in the college feed.
+COLLEGE_EXCLUDED_PLAY_TYPES = ("Penalty", "Timeout", "End Period")
+
 # The five big defensive plays that can put a drive in the big-play cohort.
 TRIGGERS = ("interception", "fumble_lost", "fourth_down_failed", "safety", "blocked_kick")
 
@@ -24,6 +27,8 @@ class StudyConfig:
     triggers: which big plays define the big-play cohort.
     lag_scope: ``"global"`` lets the previous play cross games and seasons;
         ``"game"`` restarts at each game.
+    own_defense: count a big play only for the team whose defense made it, that
+        is, if the offense was the defense on the previous play.
     """
 
     seasons: tuple[int, ...] = tuple(range(1999, 2020))
@@ -33,6 +38,7 @@ class StudyConfig:
     excluded_play_types: tuple[str, ...] = DEFAULT_EXCLUDED_PLAY_TYPES
     triggers: tuple[str, ...] = field(default=TRIGGERS)
     lag_scope: str = "global"
+    own_defense: bool = False
 
     def __post_init__(self):
         if self.lag_scope not in ("global", "game"):

@@ -1,31 +1,24 @@
-"""Previous-row values over a totally ordered event log, at any scale.
+"""The nearest row before or after each row of an ordered event log, at any scale.
 
 The study compares each play with the play before it in file order, across
-game and season boundaries.  A window over the whole table would put every
-row into one task, so the scan is done in three levels instead:
-
-1. Rows are cut into segments of consecutive positions: one segment per
-   ``(segment columns, floor(seq / block))``.  A window partitioned by the
-   segment gives the previous row inside it, and marks each segment's last
-   row.  A game is one segment; a very long sequence (one key holding a third
-   of the data) is split into many, so no task holds an unbounded group.
-2. The segment tails (one narrow row per segment) are grouped into
-   contiguous ranges of the order by a coarse key that never decreases along
-   it: the leading segment columns plus a prefix of the last one (its first
-   characters for a string, its value divided by a width for a number).  A
-   window per group gives the previous tail inside the group; the last tail
-   of each group is carried to the next group by a window per leading key
-   (over that key's groups), and the last tail of each leading key (a season)
-   to the next by a window over one row per leading key.
-3. Each segment's first row takes the previous segment's tail by an
-   equi-join on the segment key, which is the key the rows are already
-   partitioned by.
-
-The windowed rows of step 1 are written once to the session's checkpoint
-folder; steps 2 and 3 read them from there, so the input is read and
-shuffled once, and a lost executor does not send the job back to the scan.
-The groups of step 2 are a function of the data alone, so retried tasks
-rebuild them identically.
+game and season boundaries; other jobs look for the next score, or for the
+last play of some kind.  A window over the whole table would put every row into
+one task, so the order is cut into segments of consecutive positions: one per
+``(segment columns, floor(seq / block))``.  A game is one segment; a very long
+sequence (one key holding a third of the data) is split into many.
+
+1. An aggregation with partial sums in each task finds the last wanted row of
+   each segment, its tail.  Only the tails (one narrow row per segment) are saved.
+2. The tails are passed on to the segments that follow.  They are grouped by a coarse
+   key that never decreases along the order (the leading segment columns and a
+   prefix of the last one), so this takes windows over few rows at each level:
+   inside a group, over the groups of a leading key (a season), and over the
+   leading keys.
+3. What reaches a segment from outside becomes its first row, and one window
+   per segment gives every row its nearest one.
+
+So the rows themselves are shuffled once and never written.  The tails are a
+function of the data alone, so retried tasks rebuild them identically.
 """
 
 from __future__ import annotations
@@ -45,7 +38,16 @@ DEFAULT_GROUP_CHARS = 7
 DEFAULT_GROUP_WIDTH = 1 << 12
 
 
-def previous_row(
+# Marks the row that brings a segment what reaches it from outside.
+_EDGE = "__edge"
+
+
+def previous_row(df: DataFrame, values: Sequence[str], *, out: str = "prev", **layout) -> DataFrame:
+    """Add struct column ``out`` holding ``values`` of the row before, whatever it is (see ``nearest_row``)."""
+    return nearest_row(df, values, out=out, **layout)
+
+
+def nearest_row(
     df: DataFrame,
     values: Sequence[str],
     *,
@@ -53,50 +55,85 @@ def previous_row(
     seq: str,
     ties: Sequence[str] = (),
     within: Sequence[str] = (),
+    where: Column | None = None,
+    following: bool = False,
+    itself: bool = False,
     block: int = DEFAULT_BLOCK,
-    out: str = "prev",
+    out: str = "nearest",
     position: str | None = None,
+    copy: str | None = None,
     group_chars: int = DEFAULT_GROUP_CHARS,
     group_width: int = DEFAULT_GROUP_WIDTH,
 ) -> DataFrame:
-    """Add struct column ``out`` holding ``values`` of the previous row.
+    """Add struct column ``out`` holding ``values`` of the nearest earlier row that meets ``where``.
 
-    The order is ``(*segment, seq, *ties)``.  With ``within`` (a subset of
+    The order is ``(*segment, seq, *ties)``, nulls first.  With ``within`` (a subset of
     ``segment``), each group of rows sharing those columns is its own
-    sequence.  ``out`` is null on the first row of a sequence; a null value in
-    the previous row stays null inside the struct.  Rows tied on the whole
-    order must be identical, which makes the result deterministic as a
+    sequence.  ``following`` looks at later rows instead of earlier ones, and ``itself`` counts the row
+    itself as the nearest if it meets ``where``.  ``out`` is null where there is no such row; a null value in
+    it stays null inside the struct.
+
+    Rows tied on the whole order must be identical, which makes the result deterministic as a
     multiset.  ``position`` names an optional column that orders such tied
     copies consistently with ``out``: among copies, the one with the lower
-    position is the one whose previous row comes first.
+    position is met first in the direction of the scan.  ``copy`` names an optional
+    boolean column that is false on exactly one of them.
     """
     segment, ties, within = list(segment), list(ties), list(within)
     if not set(within) <= set(segment):
         raise ValueError("within must be a subset of segment")
-    blk = "__blk"
-    seg_keys = [*segment, blk]
+    ensure_checkpoint_dir(df.sparkSession)
+    seg_keys, hit = [*segment, "__blk"], "__hit"
     packed = F.struct(*[F.col(v) for v in values])
-    w = Window.partitionBy(*seg_keys).orderBy(seq, *ties)
-    rows = (
-        df.withColumn(blk, F.floor(F.col(seq) / F.lit(block)))
-        .withColumn("__in", F.lag(packed).over(w))
-        .withColumn("__last", F.lead(F.lit(1)).over(w).isNull())
-    )
+    rows = df.withColumn("__blk", F.floor(F.col(seq) / F.lit(block))).withColumn(
+        hit, packed if where is None else F.when(where, packed))
+    place = F.when(F.col(hit).isNotNull(), F.struct(seq, *ties))
+    tails = rows.groupBy(*seg_keys).agg((F.min_by if following else F.max_by)(hit, place).alias("__tail")).checkpoint()
+    coarse = _coarse_key(df, segment[-1], group_chars, group_width)
+    carried = _carried_tails(tails, seg_keys, within, segment[:-1], coarse, following)
+
+    edges = carried.where(F.col("__carry").isNotNull()).withColumnRenamed("__carry", hit).withColumn(_EDGE, F.lit(True))
+    both = rows.withColumn(_EDGE, F.lit(False)).unionByName(edges, allowMissingColumns=True)
+    w = Window.partitionBy(*seg_keys).orderBy(F.desc(_EDGE), *_along([seq, *ties], following))
+    if where is None and not itself:
+        both = both.withColumn(out, F.lag(hit).over(w))
+    else:
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+        both = both.withColumn(out, F.last(hit, ignorenulls=True).over(frame))
     if position:
-        rows = rows.withColumn(position, F.row_number().over(w))
-    # The tails and the rows both come from this shuffle and window; writing
-    # it once to the shared checkpoint folder keeps the input from being read
-    # and shuffled again for each branch, and cuts the lineage.
+        both = both.withColumn(position, F.row_number().over(w))
+    if copy:
+        own = F.when(~F.col(_EDGE), F.struct(seq, *ties))
+        both = both.withColumn(copy, F.lag(own).over(w).eqNullSafe(own))
+    return both.where(~F.col(_EDGE)).drop(_EDGE, hit, "__blk")
+
+
+def numbered_rows(df: DataFrame, group: Sequence[str], *, order: Sequence[str], seq: str, ties: Sequence[str] = (),
+                  block: int = DEFAULT_BLOCK, out: str = "number") -> DataFrame:
+    """The rows with their place, from 1, in their group by ``(*order, seq, *ties)``; of tied rows only one stays.
+
+    A group may hold a large share of all rows: it is numbered in blocks of positions, each of which starts from the
+    number of different rows in the blocks before it.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    tails = rows.where(F.col("__last")).select(*seg_keys, packed.alias("__tail"))
-    coarse = _coarse_key(df, segment[-1], group_chars, group_width)
-    carry = _previous_tail(tails, seg_keys, within, segment[:-1], coarse)
-    return (
-        rows.join(carry, on=seg_keys, how="left")
-        .withColumn(out, F.coalesce(F.col("__in"), F.col("__carry")))
-        .drop("__in", "__last", "__carry", blk)
-    )
+    keys, own = [*group, *order, "__blk"], [seq, *ties]
+    rows = df.withColumn("__blk", F.floor(F.col(seq) / F.lit(block)))
+    sizes = rows.select(*keys, *own).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).checkpoint()
+    before = Window.partitionBy(*group).orderBy(*_along([*order, "__blk"], False)).rowsBetween(Window.unboundedPreceding, -1)
+    edges = sizes.select(*keys, F.sum("__n").over(before).alias("__start"), F.lit(True).alias(_EDGE)).where("__start > 0")
+    both = rows.withColumn(_EDGE, F.lit(False)).unionByName(edges, allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(F.desc(_EDGE), *_along(own, False))
+    place = F.when(~F.col(_EDGE), F.struct(*own))
+    fresh = (~F.col(_EDGE) & ~F.lag(place).over(w).eqNullSafe(place)).cast("long")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (both.withColumn("__fresh", fresh)
+            .withColumn(out, F.sum(F.col("__fresh") + F.coalesce("__start", F.lit(0))).over(so_far))
+            .where("__fresh = 1").drop("__fresh", "__start", "__blk", _EDGE))
+
+
+def _along(columns: Sequence[str], following: bool) -> list[Column]:
+    """Sort keys that meet the rows in the direction of the scan."""
+    return [F.desc_nulls_last(c) if following else F.asc_nulls_first(c) for c in columns]
 
 
 def _coarse_key(df: DataFrame, col: str, chars: int, width: int) -> Column:
@@ -109,39 +146,39 @@ def _coarse_key(df: DataFrame, col: str, chars: int, width: int) -> Column:
     return F.lit(0)
 
 
-def _previous_tail(tails: DataFrame, order: list[str], within: list[str], lead: list[str],
-                   coarse: Column) -> DataFrame:
-    """For each segment tail, the tail of the segment before it (null for the first)."""
+def _carried_tails(tails: DataFrame, order: list[str], within: list[str], lead: list[str], coarse: Column,
+                   following: bool) -> DataFrame:
+    """For each segment, the last tail that isn't null among the segments met before it (null if there is none)."""
+    def met_before(value: str, partition: list, keys: list[str]) -> Column:
+        w = Window.partitionBy(*partition).orderBy(*_along(keys, following))
+        return F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+
+    def last_met(value: str, keys: list[str]) -> Column:
+        return (F.min_by if following else F.max_by)(value, F.when(F.col(value).isNotNull(), F.struct(*keys)))
+
     if within:
         # Each group is scanned on its own; a group has one row per block of
         # its sequence, which stays small even for the largest key.
-        w = Window.partitionBy(*within).orderBy(*order)
-        return tails.select(*order, F.lag("__tail").over(w).alias("__carry"))
-    grp = "__grp"
-    t = tails.withColumn(grp, coarse)
-    in_group = t.select(
-        *order, grp, F.lag("__tail").over(Window.partitionBy(*lead, grp).orderBy(*order)).alias("__p")
-    )
-    # One row per group: its last tail, then the last tail of the group before.
-    group_last = t.groupBy(*lead, grp).agg(
-        F.max_by("__tail", F.struct(*[F.col(c) for c in order])).alias("__glast")
-    )
-    lead_w = Window.partitionBy(*lead).orderBy(grp) if lead else Window.orderBy(grp)
-    groups = group_last.select(*lead, grp, "__glast", F.lag("__glast").over(lead_w).alias("__gp"))
+        return tails.select(*order, met_before("__tail", within, order).alias("__carry"))
+    t = tails.withColumn("__grp", coarse)
+    # One row per group: its last tail, then the last tail of the groups before.
+    group_last = t.groupBy(*lead, "__grp").agg(last_met("__tail", order).alias("__glast"))
+    groups = group_last.select(*lead, "__grp", met_before("__glast", lead or [F.lit(0)], ["__grp"]).alias("__gp"))
     if lead:
-        # One row per leading key (a season): carried over the leading keys in order.
-        lead_last = group_last.groupBy(*lead).agg(F.max_by("__glast", F.col(grp)).alias("__llast"))
-        lead_prev = lead_last.select(
-            *lead, F.lag("__llast").over(Window.orderBy(*lead)).alias("__lp")
-        )
-        groups = groups.join(lead_prev, lead, "left").select(
-            *lead, grp, F.coalesce(F.col("__gp"), F.col("__lp")).alias("__gp")
-        )
-    else:
-        groups = groups.select(grp, "__gp")
-    return in_group.join(groups, [*lead, grp], "left").select(
-        *order, F.coalesce(F.col("__p"), F.col("__gp")).alias("__carry")
-    )
+        # One row per leading key (a season), in one task.
+        lead_last = group_last.groupBy(*lead).agg(last_met("__glast", ["__grp"]).alias("__llast"))
+        before = lead_last.select(*lead, met_before("__llast", [F.lit(0)], lead).alias("__lp"))
+        groups = _left_join(groups, before, lead).withColumn("__gp", F.coalesce("__gp", "__lp"))
+    inside = t.select(*order, "__grp", met_before("__tail", [*lead, "__grp"], order).alias("__p"))
+    return _left_join(inside, groups.select(*lead, "__grp", "__gp"), [*lead, "__grp"]).select(
+        *order, F.coalesce("__p", "__gp").alias("__carry"))
+
+
+def _left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join in which null keys meet null keys."""
+    right = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    return left.join(right, on, "left").drop(*(f"__r_{k}" for k in keys))
 
 
 def packed_order(lead: str, seq: str, position: str, block: int = DEFAULT_BLOCK,

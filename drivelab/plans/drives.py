@@ -122,10 +122,7 @@ def qualifying_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> Data
 # Values of the previous qualifying play that the five flags look at.
 LAGGED = ("interception", "fumble_lost", "fourth_down_failed", "safety", "punt_blocked", "touchdown", "fg_blocked")
 
-# Play columns the flags, the roll-up and the named drive extras read.  The
-# previous-row scan writes its rows to the checkpoint folder, where column
-# pruning cannot reach, so the plays are cut to these first (leaving out
-# free text such as the play description).
+# Play columns the flags, the roll-up and the named drive extras read.
 PLAY_INPUTS = (
     "play_key", "season", "game_id", "play_seq", *DRIVE_KEYS[1:], "play_type", "yards_gained", "touchdown",
     "safety", "interception", "fumble_lost", "fourth_down_failed", "punt_blocked", "field_goal_result",
@@ -138,12 +135,17 @@ def with_fg_blocked(qualifying: DataFrame) -> DataFrame:
     )
 
 
-def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Add the five after_* flags, judged on the previous qualifying play."""
+def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add the five after_* flags, judged on the previous qualifying play.
+
+    ``keep`` names columns beyond ``PLAY_INPUTS`` that stay.
+    """
     within = ("game_id",) if cfg.lag_scope == "game" else ()
-    q = previous_row(with_fg_blocked(qualifying.select(*PLAY_INPUTS)), LAGGED, segment=("season", "game_id"), seq="play_seq",
-                     ties=("play_key",), within=within, out="__prev", position="__pos")
-    return flags_from_previous(q)
+    teams = ("posteam", "defteam") if cfg.own_defense else ()
+    q = previous_row(with_fg_blocked(qualifying.select(*PLAY_INPUTS, *teams, *keep)), (*LAGGED, *teams[1:]),
+                     segment=("season", "game_id"), seq="play_seq", ties=("play_key",), within=within, out="__prev",
+                     position="__pos")
+    return flags_from_previous(q, cfg.own_defense)
 
 
 def with_triggers_carried(qualifying: DataFrame, carry: DataFrame) -> DataFrame:
@@ -163,16 +165,20 @@ def with_triggers_carried(qualifying: DataFrame, carry: DataFrame) -> DataFrame:
     return flags_from_previous(q)
 
 
-def flags_from_previous(q: DataFrame) -> DataFrame:
-    """Flags from the ``__prev`` struct; a missing previous play counts as all zeros."""
+def flags_from_previous(q: DataFrame, own_defense: bool = False) -> DataFrame:
+    """Flags from the ``__prev`` struct; a missing previous play counts as all zeros.
+
+    With ``own_defense`` each also needs the offense to have been the defense on the previous play.
+    """
     q = q.withColumn(ORDER, packed_order("season", "play_seq", "__pos")).drop("__pos")
     p = {v: prev_or("__prev", v, 0) for v in LAGGED}
-    no_td = p["touchdown"] == 0
+    ours = F.col("posteam") == F.col("__prev")["defteam"] if own_defense else F.lit(True)
+    no_td = (p["touchdown"] == 0) & ours
     return q.withColumns({
         "after_interception": flag((p["interception"] == 1) & no_td),
         "after_fumble_lost": flag((p["fumble_lost"] == 1) & no_td),
         "after_fourth_down_failed": flag((p["fourth_down_failed"] == 1) & no_td),
-        "after_safety": p["safety"],
+        "after_safety": flag((p["safety"] == 1) & ours) if own_defense else p["safety"],
         "after_blocked_kick": flag(((p["fg_blocked"] == 1) | (p["punt_blocked"] == 1)) & no_td),
     }).drop("__prev", "fg_blocked")
 
@@ -265,13 +271,26 @@ def classify_drives(rolled: DataFrame) -> DataFrame:
     }).select(*DRIVE_TABLE_COLUMNS, *extras).dropna(how="any", subset=list(DRIVE_TABLE_COLUMNS))
 
 
-def drive_table(plays: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict | None = None) -> DataFrame:
+def drive_table(plays: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict | None = None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """The classified drive table built from typed pro plays.
 
     ``extras`` adds per-drive aggregates over the drive's qualifying plays
-    (see ``roll_up``); ``drive_extras`` names the common ones.
+    (see ``roll_up``); ``drive_extras`` names the common ones.  ``keep`` names
+    play columns beyond ``PLAY_INPUTS`` that they read.
+    """
+    return classify_drives(roll_up(with_triggers(qualifying_plays_full(plays, cfg), cfg, keep), cfg, extras))
+
+
+def college_study_plays(plays: DataFrame, states: DataFrame) -> DataFrame:
+    """College plays in the columns the study reads, from the typed play feed and the typed state feed.
+
+    A play without a state is left out; a repeated play stays repeated.
     """
-    return classify_drives(roll_up(with_triggers(qualifying_plays_full(plays, cfg), cfg), cfg, extras))
+    return plays.select(
+        F.col("play_id").alias("play_key"), "season", "game_id", "play_seq", F.col("drive_id").alias("drive"), "play_type",
+        F.col("drive_start_yards_to_goal").alias("yardline_100"), "yards_gained", "touchdown",
+    ).join(states.withColumnRenamed("play_id", "play_key"), "play_key")
 
 
 def drive_extras(*names: str) -> dict:
@@ -289,5 +308,6 @@ def drive_extras(*names: str) -> dict:
 __all__ = [
     "DRIVE_KEYS", "DRIVE_TABLE_COLUMNS", "ROLL_UP_COLUMNS", "PRO_ORDER", "PLAY_INPUTS",
     "eligible_plays", "drive_starts", "qualifying_plays", "qualifying_plays_full", "with_triggers",
-    "big_play_triggers", "roll_up", "drive_roll_up", "classify_drives", "drive_table", "drive_extras",
+    "big_play_triggers", "roll_up", "drive_roll_up", "classify_drives", "drive_table", "college_study_plays",
+    "drive_extras",
 ]

@@ -15,7 +15,7 @@ import re
 # with "_" are helpers, not jobs of their own.
 _DERIVED = ("_study_plays", "_study_plays_2019", "_flagged_plays", "_flagged_plays_by_game",
             "_flagged_plays_2019", "_drive_facts", "drive_table", "drive_table_game_scope", "_drives_with_facts",
-            "pro_turnover_drive_table", "college_turnover_drive_table")
+            "pro_turnover_drive_table", "college_turnover_drive_table", "deduplicate_play_feed", "resolve_unmatched_plays")
 
 
 def _text(name: str) -> str:
@@ -52,7 +52,7 @@ def statement(name: str) -> str:
     if other:
         return statement(other)
     body = _body(name)
-    deps = _dependencies(name)
+    deps = [d for d in _dependencies(name) if d not in dict(_overrides(name))]
     over = [f"{table} AS (\n{statement(source)}\n)" for table, source in _overrides(name)]
     if not deps and not over:
         return body

@@ -62,6 +62,13 @@ def read_college_plays(spark: SparkSession, path: str, seasons: Iterable[int] |
     return type_college_plays(read_raw_college_plays(spark, path, seasons))
 
 
+def read_college_play_states(spark: SparkSession, path: str) -> DataFrame:
+    """Typed game state and events of college plays, one row per play at most."""
+    return _read(spark, path, S.RAW_COLLEGE_PLAY_STATES).select(*[
+        whole_number(c).alias(c) if c in S.COLLEGE_STATE_INT_COLUMNS else F.col(c) for c in S.COLLEGE_STATE_COLUMNS
+    ])
+
+
 def read_play_updates(spark: SparkSession, path: str) -> DataFrame:
     """The corrections feed for pro plays."""
     return _read(spark, path, S.RAW_PRO_PLAY_UPDATES)
@@ -76,9 +83,11 @@ def write_by_season(df: DataFrame, path: str) -> None:
     """Write a play table partitioned by season.
 
     The whole table is replaced, so a rerun leaves one copy of each season, and
-    a season without rows this time is gone.
+    a season without rows this time is gone.  The rows are gathered by season
+    first, and a large season is split again by size, so a season has few files
+    however many tasks made its rows.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", "season").write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy("season")
        .parquet(path))

@@ -26,6 +26,7 @@ _PRO_FIELDS = (
 )
 
 RAW_PRO_PLAYS = T.StructType([T.StructField(n, t, True) for n, t in _PRO_FIELDS])
+DEDUPLICATED_PRO_PLAYS = T.StructType([*RAW_PRO_PLAYS.fields, T.StructField("deliveries", T.LongType())])
 PRO_COLUMNS = tuple(n for n, _ in _PRO_FIELDS)
 
 TYPED_PRO_PLAYS = T.StructType([
@@ -63,6 +64,14 @@ TYPED_COLLEGE_PLAYS = T.StructType([
     T.StructField(n, T.IntegerType() if n in COLLEGE_INT_COLUMNS else t, True) for n, t in _COLLEGE_FIELDS
 ])
 
+COLLEGE_STATE_INT_COLUMNS = ("qtr", "score_differential", "interception", "fumble_lost", "fourth_down_failed", "safety",
+                             "punt_blocked", "drive_first_downs", "drive_ended_with_score")
+COLLEGE_STATE_COLUMNS = ("play_id", "game_half", *COLLEGE_STATE_INT_COLUMNS, "field_goal_result")
+RAW_COLLEGE_PLAY_STATES = T.StructType([
+    T.StructField(n, T.DoubleType() if n in COLLEGE_STATE_INT_COLUMNS else T.LongType() if n == "play_id" else T.StringType())
+    for n in COLLEGE_STATE_COLUMNS
+])
+
 # Total order of plays: row position in the season files, made explicit.
 PRO_ORDER = ("season", "game_id", "play_seq", "play_key")
 COLLEGE_ORDER = ("season", "game_id", "play_seq", "play_id")

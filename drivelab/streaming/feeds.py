@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from drivelab.plans.corrections import winning_corrections
 from drivelab.sources import schemas as S
 from drivelab.sources.plays import PRO_SEASONS, type_pro_plays
+from drivelab.sources.versions import latest_version
 
 
 def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -101,26 +102,6 @@ def merge_corrections(spark: SparkSession, source: str, state: str, checkpoint:
     return spark.read.schema(S.RAW_PRO_PLAY_UPDATES).parquet(current)
 
 
-def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Path of the highest committed ``v=N`` sub-folder of ``folder`` (one with a _SUCCESS marker).
-
-    ``before`` leaves out versions from that number on, so a batch that is
-    repeated after a stop doesn't read what it is about to write again.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and (before is None or int(name[2:]) < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    return posixpath.join(folder, max(done)) if done else None
-
-
 def daily_arrival_counts(spark: SparkSession, source: str, state: str, checkpoint: str,
                          max_files_per_trigger: int = 16) -> DataFrame:
     """Keep play counts per (game_id, season, arrival date) with a streaming aggregation.
@@ -165,15 +146,3 @@ def daily_ingest_counts(arrivals: DataFrame, late_after_days: int = 30) -> DataF
         .agg(F.sum("plays").alias("plays"), F.count_distinct("game_id").alias("games"),
              F.coalesce(F.sum(F.when(late, F.col("plays"))), F.lit(0)).alias("late_plays"))
     )
-
-
-def next_version(spark: SparkSession, folder: str) -> str:
-    """A fresh ``v=N`` path above every existing one, committed or not."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    taken = [-1]
-    if fs.exists(path):
-        taken += [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-                  if st.getPath().getName().startswith("v=")]
-    return posixpath.join(folder, f"v={max(taken) + 1:012d}")

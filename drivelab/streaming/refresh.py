@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from drivelab.config import StudyConfig
 from drivelab.operators.sequence import previous_row
 from drivelab.plans import drives as D
-from drivelab.streaming.feeds import latest_version, next_version
+from drivelab.sources.versions import commit_version, latest_version, next_version
 
 
 def game_fingerprints(plays: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def refresh_drive_table(spark: SparkSession, plays: DataFrame, state: str,
     )
     drives.write.mode("overwrite").parquet(posixpath.join(target, "drives"))
     fingerprints.write.mode("overwrite").parquet(posixpath.join(target, "fingerprints"))
-    _commit(spark, target)
+    commit_version(spark, target)
     return spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(posixpath.join(target, "drives"))
 
 
@@ -114,11 +114,3 @@ def published_drive_table(spark: SparkSession, state: str) -> DataFrame | None:
     current = latest_version(spark, state)
     return None if current is None else spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(
         posixpath.join(current, "drives"))
-
-
-def _commit(spark: SparkSession, folder: str) -> None:
-    """Write the marker that publishes a version folder (readers ignore folders without it)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()

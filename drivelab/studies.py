@@ -15,17 +15,20 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelab.config import StudyConfig
+from drivelab.config import COLLEGE_EXCLUDED_PLAY_TYPES, StudyConfig
 from drivelab.plans import analyses as A
 from drivelab.plans import audits as AU
 from drivelab.plans import corrections as C
 from drivelab.plans import drives as D
+from drivelab.plans import feed_repair as FR
 from drivelab.plans import profiles as P
+from drivelab.plans import situations as SI
 from drivelab.plans import stats as ST
 from drivelab.plans import turnovers as T
 from drivelab.session import output_path
 from drivelab.sources import plays as S
 from drivelab.sources import schemas as SC
+from drivelab.sources import versions as V
 from drivelab.streaming import feeds as SF
 from drivelab.streaming import refresh as RF
 
@@ -133,9 +136,14 @@ def big_defense_drive_study(spark: SparkSession, data_dir: str, cfg: StudyConfig
     Returns the drive-result shares.
     """
     out = out or _out(spark, data_dir, "big_defense_drive_study")
+    return _publish_study(spark, D.drive_table(pro_plays(spark, data_dir, cfg.seasons), cfg), out)
+
+
+def _publish_study(spark: SparkSession, drives: DataFrame, out: str) -> DataFrame:
+    """Write a drive table and the tables derived from it under ``out``; return the drive-result shares."""
     drives_path = posixpath.join(out, "drive_table")
-    D.drive_table(pro_plays(spark, data_dir, cfg.seasons), cfg).write.mode("overwrite").parquet(drives_path)
-    drives = spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(drives_path)
+    drives.write.mode("overwrite").parquet(drives_path)
+    drives = spark.read.schema(drives.schema).parquet(drives_path)
     tables = {
         "first_play_distribution": A.first_play_distribution(drives),
         "first_play_by_position": A.first_play_by_position(drives),
@@ -147,6 +155,54 @@ def big_defense_drive_study(spark: SparkSession, data_dir: str, cfg: StudyConfig
     return spark.read.parquet(posixpath.join(out, "drive_result_distribution"))
 
 
+def possession_checked_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drive table with big plays credited only to the team whose defense made them."""
+    return D.drive_table(pro_plays(spark, data_dir), StudyConfig(own_defense=True))
+
+
+COLLEGE_STUDY = StudyConfig(seasons=S.COLLEGE_SEASONS, excluded_play_types=COLLEGE_EXCLUDED_PLAY_TYPES)
+
+
+def _college_drives(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> DataFrame:
+    states = S.read_college_play_states(spark, _path(data_dir, "college_play_states"))
+    drives = D.drive_table(D.college_study_plays(college_plays(spark, data_dir, cfg.seasons), states), cfg)
+    return drives.withColumnRenamed("drive", "drive_id")
+
+
+def college_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main study's drive table for college plays."""
+    return _college_drives(spark, data_dir, COLLEGE_STUDY)
+
+
+def college_big_defense_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = COLLEGE_STUDY,
+                              out: str | None = None) -> DataFrame:
+    """The main study end to end for college football; writes the same tables and returns the drive-result shares."""
+    out = out or _out(spark, data_dir, "college_big_defense_study")
+    return _publish_study(spark, _college_drives(spark, data_dir, cfg), out)
+
+
+# --- situations and momentum -----------------------------------------------
+
+def expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.expected_points(pro_plays(spark, data_dir, None))
+
+
+def drive_success_by_ball_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.drive_success_by_ball_source(pro_plays(spark, data_dir))
+
+
+def gain_by_play_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.gain_by_play_number(pro_plays(spark, data_dir))
+
+
+def team_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.team_scoring_streaks(pro_plays(spark, data_dir, None))
+
+
+def first_play_touchdown_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.first_play_touchdown_gap(pro_plays(spark, data_dir))
+
+
 # --- turnover studies ------------------------------------------------------
 
 def pro_turnover_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +472,55 @@ def validate_play_feed(spark: SparkSession, data_dir: str, max_bad_share: float
     return AU.rule_counts(checked)
 
 
+# --- feed repair -----------------------------------------------------------
+
+def _write_deduplicated(spark: SparkSession, plays: DataFrame, version: str) -> DataFrame:
+    """Write the de-duplicated plays and the replaced keys into a version folder; return the plays."""
+    replaced, table = posixpath.join(version, "superseded_plays"), posixpath.join(version, "plays")
+    FR.superseded_plays(plays).write.parquet(replaced)
+    S.write_by_season(FR.latest_deliveries(plays, spark.read.parquet(replaced)), table)
+    return S.read_by_season(spark, table, SC.DEDUPLICATED_PRO_PLAYS)
+
+
+def deduplicate_play_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each play once, as last delivered, with a table of replaced play keys; return the plays.
+
+    Both tables are published together (see ``drivelab.sources.versions``).
+    """
+    version = V.next_version(spark, out or _out(spark, data_dir, "deduplicated_plays"))
+    plays = _write_deduplicated(spark, raw_pro_plays(spark, data_dir), version)
+    V.commit_version(spark, version)
+    return plays
+
+
+def resolve_unmatched_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the play table with placeholder plays under their scheduled game; return what became of each such play."""
+    out = out or _out(spark, data_dir, "resolved_pro_plays")
+    plays = raw_pro_plays(spark, data_dir)
+    resolved = FR.resolve_placeholder(plays, games(spark, data_dir))
+    S.write_by_season(FR.refile(plays, resolved), out)
+    return resolved.select("play_key", "season", "play_seq", "status", "matched_game_id").dropDuplicates(["play_key"])
+
+
+def repaired_feed_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Drive-result shares from a play feed without repeated deliveries and without the placeholder game.
+
+    Writes the de-duplicated plays, the repaired plays, the plays that no game could be found for and the drive table;
+    all are published together.
+    """
+    version = V.next_version(spark, out or _out(spark, data_dir, "repaired_feed_study"))
+    plays = _write_deduplicated(spark, raw_pro_plays(spark, data_dir), version).drop("deliveries")
+    resolved_path = posixpath.join(version, "placeholder_plays")
+    FR.resolve_placeholder(plays, games(spark, data_dir)).write.parquet(resolved_path)
+    resolved = spark.read.parquet(resolved_path)
+    resolved.where("status != 'matched'").write.parquet(posixpath.join(version, "unresolved_plays"))
+    repaired, drives = posixpath.join(version, "repaired_plays"), posixpath.join(version, "drive_table")
+    S.write_by_season(FR.refile(plays, resolved.where("status = 'matched'")), repaired)
+    D.drive_table(S.read_pro_plays(spark, repaired)).write.parquet(drives)
+    V.commit_version(spark, version)
+    return A.drive_result_distribution(spark.read.parquet(drives))
+
+
 # --- statistics ------------------------------------------------------------
 
 def fisher_exact_cohort_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,7 +612,7 @@ def refresh_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = RF.refresh_drive_table(spark, S.type_pro_plays(corrected), state)
     log = plays.agg(F.max("ingested_at").alias("last_arrival")).crossJoin(
         winners.agg(F.max("updated_at").alias("last_correction")))
-    log.withColumn("version", F.lit(SF.latest_version(spark, state))).write.mode("append").parquet(
+    log.withColumn("version", F.lit(V.latest_version(spark, state))).write.mode("append").parquet(
         _stream_dir(spark, data_dir, "drive_table_runs"))
     return table
 

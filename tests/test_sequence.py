@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from drivelab.operators.sequence import previous_row
+from drivelab.operators.sequence import nearest_row, previous_row
 
 
 def _rows(seed, n):
@@ -133,3 +133,51 @@ def test_packed_key_order_refuses_out_of_range(spark, season, seq):
     df = spark.createDataFrame([(season, seq, 1)], "season int, seq long, key long")
     with pytest.raises((PySparkException, CapturedException)):
         df.select(packed_key_order("season", "seq", "key")).collect()
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 16])
+@pytest.mark.parametrize("following, itself", [(False, False), (False, True), (True, False), (True, True)])
+@pytest.mark.parametrize("within", [(), ("season", "g")])
+def test_nearest_row_with_a_condition_matches_global_window(spark, block, following, itself, within):
+    # Made-up rows, some without a season, sequence key or position.
+    rnd = random.Random(9)
+    rows = [(rnd.choice([None, 2001, 2002, 2003]), rnd.choice([None, "A1", "A2", "B", "UNK"]),
+             rnd.choice([None, *range(-5, 40)]), i, rnd.choice([None, 0, 1, 2])) for i in range(250)]
+    df = spark.createDataFrame(rows, "season int, g string, seq long, key long, v int")
+    ours = nearest_row(df, ("v", "key"), segment=("season", "g"), seq="seq", ties=("key",), within=within,
+                       where=F.col("v") > 0, following=following, itself=itself, block=block, group_chars=1)
+    got = {r.key: r.nearest and tuple(r.nearest) for r in ours.collect()}
+
+    def sort_key(r):
+        return tuple((x is not None, x or 0 if not isinstance(x, str) else x) for x in r[:4])
+
+    ordered = sorted(rows, key=sort_key, reverse=following)
+    expected = {}
+    for i, r in enumerate(ordered):
+        seen = [o for o in ordered[: i + itself] if (o[4] or 0) > 0 and (not within or o[:2] == r[:2])]
+        expected[r[3]] = (seen[-1][4], seen[-1][3]) if seen else None
+    assert got == expected
+
+
+def test_rows_without_a_position_take_the_tail_before_them(spark):
+    rows = [(2001, "A", 1, 1, 7), (2001, "B", None, 2, 8), (2001, "B", 4, 3, 9), (None, None, None, 4, 6)]
+    df = spark.createDataFrame(rows, "season int, g string, seq long, key long, v int")
+    out = previous_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",))
+    assert {r.key: r.prev and r.prev.v for r in out.collect()} == {4: None, 1: 6, 2: 7, 3: 8}
+
+
+@pytest.mark.parametrize("following", [False, True])
+def test_copies_are_marked_but_for_one(spark, following):
+    rows = [(2001, "A", s, s or 0, 1) for s in (None, None, 1, 2, 2, 2, 70000, 70000)]
+    df = spark.createDataFrame(rows, "season int, g string, seq long, key long, v int")
+    out = nearest_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",), following=following, copy="again")
+    assert sorted((r.key, r.again) for r in out.collect()) == [
+        (0, False), (0, True), (1, False), (2, False), (2, True), (2, True), (70000, False), (70000, True)]
+
+
+def test_rows_are_shuffled_once_and_not_written(spark):
+    df = spark.range(100).selectExpr("2001 AS season", "'A' AS g", "id AS seq", "id AS key", "1 AS v", "'wide' AS text")
+    plan = previous_row(df, ("v",), segment=("season", "g"), seq="seq", ties=("key",))._jdf.queryExecution().executedPlan().toString()
+    with_text = [line for line in plan.splitlines() if "text#" in line]
+    assert not any("ExistingRDD" in line for line in with_text)
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines() if "seq#" in line) <= 1
