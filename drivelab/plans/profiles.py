@@ -39,13 +39,14 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] = NUMERIC_DRIVE_COLUMN
     def stats(c: str) -> F.Column:
         x = F.col(c).cast("double")
         return F.struct(
-            F.min(x).alias("min"), F.percentile(x, 0.25).alias("q1"), F.percentile(x, 0.5).alias("median"),
-            F.avg(x).alias("mean"), F.percentile(x, 0.75).alias("q3"), F.max(x).alias("max"),
+            F.percentile(x, [0.0, 0.25, 0.5, 0.75, 1.0]).alias("points"), F.avg(x).alias("mean"),
         ).alias(c)
 
     wide = df.agg(*[stats(c) for c in columns])
     long = wide.unpivot([], list(columns), "column", "__s")
-    return long.select("column", *[F.col("__s")[s].alias(s) for s in STATS])
+    points = F.col("__s")["points"]
+    return long.select("column", *[
+        (F.col("__s")["mean"] if s == "mean" else points[[x for x in STATS if x != "mean"].index(s)]).alias(s) for s in STATS])
 
 
 def level_counts(df: DataFrame, all_levels: dict, observed: Sequence[str]) -> DataFrame:
@@ -55,21 +56,18 @@ def level_counts(df: DataFrame, all_levels: dict, observed: Sequence[str]) -> Da
     even with a count of 0; columns in ``observed`` report only the values
     present (cast to text).
     """
-    fixed = df.agg(*[
-        F.count_if(F.col(c) == lv).alias(f"{c}\u0001{lv}") for c, levels in all_levels.items() for lv in levels
-    ])
-    fixed_long = fixed.unpivot([], fixed.columns, "__k", "drives").select(
-        F.split_part(F.col("__k"), F.lit("\u0001"), F.lit(1)).alias("column"),
-        F.split_part(F.col("__k"), F.lit("\u0001"), F.lit(2)).alias("level"),
-        "drives",
-    )
-    obs = (
-        df.select(*[F.col(c).cast("string").alias(c) for c in observed])
-        .unpivot([], list(observed), "column", "level")
-        .groupBy("column", "level")
-        .agg(F.count(F.lit(1)).alias("drives"))
-    )
-    return fixed_long.unionByName(obs)
+    columns = [*all_levels, *observed]
+    # One row per combination of levels at most, then one per level.
+    combinations = df.groupBy(*[F.col(c).cast("string").alias(c) for c in columns]).agg(F.count(F.lit(1)).alias("drives"))
+    counts = combinations.unpivot(["drives"], columns, "column", "level")
+    listed = [F.struct(F.lit(c).alias("column"), F.lit(lv).alias("level"), F.lit(0).cast("long").alias("drives"))
+              for c, levels in all_levels.items() for lv in levels]
+    zeros = df.sparkSession.range(1).select(F.inline(F.array(*listed)))
+    known = F.lit(False)
+    for c, levels in all_levels.items():
+        known = known | ((F.col("column") == c) & F.col("level").isin(*levels))
+    return (counts.where(F.col("column").isin(*observed) | known).select("column", "level", "drives").unionByName(zeros)
+            .groupBy("column", "level").agg(F.sum("drives").alias("drives")))
 
 
 def drive_profile_levels(drives: DataFrame) -> DataFrame:

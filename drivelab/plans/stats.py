@@ -208,81 +208,79 @@ def mantel_haenszel_odds_ratio(drives: DataFrame, hit: F.Column) -> DataFrame:
     )
 
 
-def logistic_score_model(spark: SparkSession, drives: DataFrame, hit: F.Column, reference: str = "71-80",
-                         max_iter: int = 100) -> DataFrame:
+def logistic_score_model(spark: SparkSession, drives: DataFrame, hit: F.Column, reference: str = "71-80") -> DataFrame:
     """Unpenalised logistic regression of a hit on cohort and starting bucket.
 
     All features are indicators, so the likelihood depends on the data only
     through hits and drives per (cohort, bucket) cell: at most 20 rows, which
-    Spark aggregates over the whole table.  Newton's method then fits the
-    cells.  Terms whose estimate runs off to infinity (separation) or that the
-    data cannot identify get a null coefficient.
+    Spark aggregates over the whole table.  A term whose estimate runs off to
+    infinity (separation) or that the data cannot identify has a null coefficient.
     """
     cells = (
         drives.groupBy("BD_drive", "starting_position")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(hit, F.lit(False))).alias("y"))
         .collect()
     )
-    levels = [lv for lv in FIELD_POSITION_LABELS if lv != reference]
-    terms = ["intercept", "bd", *levels]
-    X = np.array([[1.0, 1.0 if r.BD_drive == "BD_Drive" else 0.0,
-                   *[1.0 if r.starting_position == lv else 0.0 for lv in levels]] for r in cells]).reshape(-1, len(terms))
-    n = np.array([float(r.n) for r in cells])
-    y = np.array([float(r.y) for r in cells])
-    drives_per_term = (X * n[:, None]).sum(axis=0) if len(cells) else np.zeros(len(terms))
-    present = drives_per_term > 0
-    coef = np.full(len(terms), np.nan)
-    if present.any():
-        coef[np.flatnonzero(present)] = _newton_logistic(X[:, present], n, y, max_iter)
-    rows = [
-        (t, None if not np.isfinite(coef[i]) else float(coef[i]), int(drives_per_term[i]))
-        for i, t in enumerate(terms) if t in ("intercept", "bd") or drives_per_term[i] > 0
-    ]
+    # Per bucket: drives and hits of the other cohort, then of the big-play cohort.
+    buckets = {r.starting_position: [0, 0, 0, 0] for r in cells}
+    for r in cells:
+        at = 2 * (r.BD_drive == "BD_Drive")
+        buckets[r.starting_position][at : at + 2] = r.n, r.y
+    bd, levels = _bucket_levels(buckets)
+
+    def against_reference(bucket: str) -> float | None:
+        (kind, value), (base_kind, base) = levels.get(bucket, (None, 0.0)), levels.get(reference, (None, 0.0))
+        return value - base if kind is not None and kind == base_kind else None
+
+    kind, value = levels.get(reference, (None, 0.0))
+    rows = [("intercept", value if kind == "other" else None, sum(n + m for n, _, m, _ in buckets.values())),
+            ("bd", bd, sum(m for _, _, m, _ in buckets.values()))]
+    rows += [(b, against_reference(b), buckets[b][0] + buckets[b][2]) for b in FIELD_POSITION_LABELS
+             if b != reference and b in buckets]
     return spark.createDataFrame(rows, "term string, coefficient double, drives bigint")
 
 
-def _newton_logistic(X: np.ndarray, n: np.ndarray, y: np.ndarray, max_iter: int) -> np.ndarray | None:
-    """Binomial-logit MLE by Newton's method; NaN for terms that diverge or are unidentified.
+def _bucket_levels(buckets: dict[str, list[int]]) -> tuple[float | None, dict[str, tuple[str, float]]]:
+    """The big-play effect (None without a finite estimate) and the log-odds of each bucket that has finite ones.
 
-    Under (quasi-)separation some estimates grow without bound while the
-    fitted probabilities of the cells they explain go to 0 or 1.  Those terms
-    get NaN; the remaining terms are refitted on the cells that are not
-    perfectly explained, which is where their finite estimates come from.
+    Every bucket has its own level here, so a reference bucket that never or always
+    scores spoils no other estimate.  Without a finite effect only the log-odds of
+    one cohort can be known; ``other`` or ``bd`` tells which, and only levels of one kind can be compared.
     """
-    k = X.shape[1]
-    out = np.full(k, np.nan)
-    if X.shape[0] == 0 or k == 0:
-        return out
-    keep = _independent_columns(X[n > 0])
-    Xk = X[:, keep]
-    beta = np.zeros(len(keep))
+    mixed = {b: c for b, c in buckets.items() if 0 < c[1] + c[3] < c[0] + c[2]}
+    both = [c for c in mixed.values() if c[0] and c[2]]
+    # The effect grows without bound unless some bucket has a miss after a big play and a hit without one, and alike downwards.
+    bounded_above = any(y1 < n1 and y0 > 0 for n0, y0, n1, y1 in both)
+    bounded_below = any(y1 > 0 and y0 < n0 for n0, y0, n1, y1 in both)
+    if not (bounded_above and bounded_below):
+        levels = {}
+        for bucket, (n0, y0, n1, y1) in mixed.items():
+            if 0 < y0 < n0:
+                levels[bucket] = "other", math.log(y0 / (n0 - y0))
+            elif 0 < y1 < n1:
+                levels[bucket] = "bd", math.log(y1 / (n1 - y1))
+        return None, levels
+    names = list(mixed)
+    X = np.array([[*(float(b == c) for c in names), float(after)] for b in names for after in (0, 1)])
+    n = np.array([mixed[b][2 * after] for b in names for after in (0, 1)], float)
+    y = np.array([mixed[b][2 * after + 1] for b in names for after in (0, 1)], float)
+    beta = _newton_logistic(X, n, y)
+    return float(beta[-1]), {b: ("other", float(v)) for b, v in zip(names, beta)}
+
+
+def _newton_logistic(X: np.ndarray, n: np.ndarray, y: np.ndarray, max_iter: int = 200) -> np.ndarray:
+    """The finite maximum of a binomial-logit likelihood, by Newton's method with shorter steps where it overshoots."""
+    def likelihood(b: np.ndarray) -> float:
+        eta = X @ b
+        return float(y @ eta - n @ np.logaddexp(0, eta))
+
+    beta = np.zeros(X.shape[1])
     for _ in range(max_iter):
-        mu = 1 / (1 + np.exp(-np.clip(Xk @ beta, -60, 60)))
-        w = n * mu * (1 - mu)
-        grad = Xk.T @ (y - n * mu)
-        hess = Xk.T @ (Xk * w[:, None])
-        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        mu = 1 / (1 + np.exp(-(X @ beta)))
+        step = np.linalg.lstsq(X.T @ (X * (n * mu * (1 - mu))[:, None]), X.T @ (y - n * mu), rcond=None)[0]
+        while likelihood(beta + step) < likelihood(beta) - 1e-9 and np.abs(step).max() > 1e-12:
+            step = step / 2
         beta = beta + step
-        if np.max(np.abs(step)) < 1e-10:
+        if np.abs(step).max() < 1e-11:
             break
-    diverged = ~np.isfinite(beta) | (np.abs(beta) > 25)
-    if not diverged.any():
-        out[keep] = beta
-        return out
-    eta = Xk @ np.where(diverged, 0.0, beta) + Xk[:, diverged] @ beta[diverged]
-    explained = np.abs(eta) > 20
-    rest_cols = [keep[j] for j in range(len(keep)) if not diverged[j]]
-    rows = ~explained
-    if rest_cols and rows.any():
-        sub = _newton_logistic(X[rows][:, rest_cols], n[rows], y[rows], max_iter)
-        out[rest_cols] = sub
-    return out
-
-
-def _independent_columns(X: np.ndarray) -> list[int]:
-    """Indices of a maximal set of linearly independent columns, scanned left to right."""
-    keep: list[int] = []
-    for j in range(X.shape[1]):
-        if np.linalg.matrix_rank(X[:, keep + [j]]) > len(keep):
-            keep.append(j)
-    return keep
+    return beta

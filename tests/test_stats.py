@@ -124,6 +124,37 @@ def test_logistic_separation_gives_null(spark):
     assert got["bd"] is not None
 
 
+def _model(spark, cells):
+    return {r.term: r.coefficient for r in ST.logistic_score_model(spark, _drives(spark, cells), scoring_hit()).collect()}
+
+
+# Odds 1:1 without and 3:1 after a big play, in two buckets.
+_TWO_BUCKETS = {(c, b, r): n for b in ("1-10", "41-50") for c, r, n in [
+    ("BD_Drive", "touchdown", 6), ("BD_Drive", "no points", 2), ("NBD_Drive", "touchdown", 4), ("NBD_Drive", "no points", 4)]}
+
+
+def test_reference_bucket_that_never_scores_spoils_no_other_term(spark):
+    got = _model(spark, _TWO_BUCKETS | {("BD_Drive", "71-80", "no points"): 5, ("NBD_Drive", "71-80", "no points"): 9})
+    assert got["bd"] == pytest.approx(np.log(3), abs=1e-8)
+    assert got["intercept"] is None and got["1-10"] is None and got["41-50"] is None
+
+
+def test_reference_bucket_without_drives_leaves_the_big_play_effect(spark):
+    got = _model(spark, _TWO_BUCKETS)
+    assert got["bd"] == pytest.approx(np.log(3), abs=1e-8)
+    assert got["intercept"] is None and got["1-10"] is None and set(got) == {"intercept", "bd", "1-10", "41-50"}
+
+
+def test_unbounded_big_play_effect_leaves_comparable_buckets(spark):
+    # No drive scores without a big play, so only the odds after one are known, and they compare.
+    got = _model(spark, {("BD_Drive", "71-80", "touchdown"): 1, ("BD_Drive", "71-80", "no points"): 1,
+                         ("NBD_Drive", "71-80", "no points"): 9, ("BD_Drive", "1-10", "touchdown"): 3,
+                         ("BD_Drive", "1-10", "no points"): 1, ("NBD_Drive", "1-10", "no points"): 2})
+    assert got["bd"] is None and got["intercept"] is None
+    assert got["1-10"] == pytest.approx(np.log(3))
+    assert _model(spark, {}) == {"intercept": None, "bd": None}
+
+
 def test_bootstrap_interval_brackets_lift(spark):
     drives = _drives(spark, {("BD_Drive", "1-10", "touchdown"): 30, ("BD_Drive", "1-10", "no points"): 70,
                              ("NBD_Drive", "1-10", "touchdown"): 100, ("NBD_Drive", "1-10", "no points"): 400})
