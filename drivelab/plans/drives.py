@@ -15,13 +15,13 @@ Steps, in the order that decides the result:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelab.config import StudyConfig
 from drivelab.functions.columns import field_bucket_label, flag, sum_or_zero
-from drivelab.operators.sequence import packed_key_order, packed_order, prev_or, previous_row
+from drivelab.operators.sequence import DEFAULT_BLOCK, packed_key_order, packed_order, prev_or, previous_row
 from drivelab.sources.schemas import PRO_ORDER
 
 DRIVE_KEYS = ("game_id", "drive", "drive_start_quarter", "starting_position",
@@ -69,8 +69,13 @@ def play_order() -> Column:
 
 
 def _drive_join_keys(df: DataFrame) -> DataFrame:
-    # A null drive is a group of its own; join on a null-free surrogate.
-    return df.withColumn("__dk", F.coalesce(F.col("drive"), F.lit(0))).withColumn("__dn", F.col("drive").isNull())
+    """Null-free keys of a drive (a null drive is one of its own), and ``__part``, which cuts it into blocks of positions.
+
+    The feed's placeholder game holds a large share of all plays in few drive numbers, so a join by drive alone
+    would bring each of them to one task.
+    """
+    return df.withColumns({"__dk": F.coalesce(F.col("drive"), F.lit(0)), "__dn": F.col("drive").isNull(),
+                           "__part": F.xxhash64("season", F.floor(F.col("play_seq") / F.lit(DEFAULT_BLOCK)))})
 
 
 def eligible_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
@@ -83,22 +88,19 @@ def eligible_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFr
 
 
 def drive_starts(eligible: DataFrame) -> DataFrame:
-    """Start quarter and field position of each (game_id, drive) from its earliest eligible play.
+    """Start quarter and field position of each (game_id, drive) from its earliest eligible play, for each part of it.
 
-    An aggregate, not a window: partial aggregation keeps a drive key that
-    holds many rows (the feed's placeholder game) from landing in one task.
+    An aggregate with partial sums in each task finds the earliest play of every part; a window over the parts,
+    one row for each, finds the earliest of the drive.
     """
     order = play_order()
-    return (
-        _drive_join_keys(eligible)
-        .groupBy("game_id", "__dk", "__dn")
-        .agg(
-            F.min_by("qtr", order).alias("drive_start_quarter"),
-            F.min_by("yardline_100", order).alias("__start_yards"),
-        )
-        .withColumn("starting_position", field_bucket_label("__start_yards"))
-        .drop("__start_yards")
-    )
+    drive = ["game_id", "__dk", "__dn"]
+    parts = _drive_join_keys(eligible).groupBy(*drive, "__part").agg(
+        F.min_by("qtr", order).alias("qtr"), F.min_by("yardline_100", order).alias("yards"), F.min(order).alias("first"))
+    earliest = Window.partitionBy(*drive).orderBy("first")
+    return parts.select(
+        *drive, "__part", F.first("qtr").over(earliest).alias("drive_start_quarter"),
+        field_bucket_label(F.first("yards").over(earliest)).alias("starting_position"))
 
 
 def qualifying_plays_full(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
@@ -106,10 +108,9 @@ def qualifying_plays_full(plays: DataFrame, cfg: StudyConfig = StudyConfig()) ->
     eligible = eligible_plays(plays, cfg)
     starts = drive_starts(eligible).where(F.col("drive_start_quarter") == cfg.start_quarter)
     return (
-        _drive_join_keys(eligible)
-        .join(starts, on=["game_id", "__dk", "__dn"], how="inner")
-        .drop("__dk", "__dn")
-        .where(F.abs(F.col("score_differential")) < cfg.margin)
+        _drive_join_keys(eligible.where(F.abs(F.col("score_differential")) < cfg.margin))
+        .join(starts, on=["game_id", "__dk", "__dn", "__part"], how="inner")
+        .drop("__dk", "__dn", "__part")
     )
 
 

@@ -47,6 +47,15 @@ def _run(writer) -> None:
         raise query.exception()
 
 
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last batch that a stream finished, -1 before the first; unchanged by a run that finds nothing new."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint, "commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
 def land_plays(spark: SparkSession, source: str, table: str, checkpoint: str, typed: bool = True,
                seasons=PRO_SEASONS, max_files_per_trigger: int = 16) -> DataFrame:
     """Append the play feed to ``table`` (partitioned by season); return the landed table.

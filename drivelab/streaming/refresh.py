@@ -66,10 +66,11 @@ def _changed(new: DataFrame, old: DataFrame | None, keys: list[str]) -> DataFram
 
 
 def refresh_drive_table(spark: SparkSession, plays: DataFrame, state: str,
-                        cfg: StudyConfig = StudyConfig()) -> DataFrame:
+                        cfg: StudyConfig = StudyConfig(), record: DataFrame | None = None) -> DataFrame:
     """Bring the drive table under ``state`` up to date with typed, corrected ``plays``.
 
-    Returns the published table after the run; it always equals
+    ``record`` is a one-row table that tells what input the run saw; it is published with the version (see
+    ``published_record``), so the two can't differ after a stop.  Returns the published table after the run; it always equals
     ``drive_table(plays, cfg)`` with the global previous-play scope.
     """
     previous = latest_version(spark, state)
@@ -106,11 +107,20 @@ def refresh_drive_table(spark: SparkSession, plays: DataFrame, state: str,
     )
     drives.write.mode("overwrite").parquet(posixpath.join(target, "drives"))
     fingerprints.write.mode("overwrite").parquet(posixpath.join(target, "fingerprints"))
+    if record is not None:
+        record.write.mode("overwrite").parquet(posixpath.join(target, "record"))
     commit_version(spark, target)
     return spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(posixpath.join(target, "drives"))
 
 
 def published_drive_table(spark: SparkSession, state: str) -> DataFrame | None:
+    """The drive table as last published under ``state``."""
     current = latest_version(spark, state)
     return None if current is None else spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(
         posixpath.join(current, "drives"))
+
+
+def published_record(spark: SparkSession, state: str) -> dict:
+    """What input the last published version saw; empty before the first."""
+    current = latest_version(spark, state)
+    return {} if current is None else spark.read.parquet(posixpath.join(current, "record")).first().asDict()

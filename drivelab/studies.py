@@ -570,21 +570,52 @@ def streaming_play_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir, typed=True)
 
 
+def _batches(spark: SparkSession, data_dir: str, plays: str, corrections: str | None = None) -> dict[str, int]:
+    """The last finished batch of the streams that a published table is made from."""
+    streams = {"plays_batch": plays} | ({"corrections_batch": corrections} if corrections else {})
+    return {key: SF.last_batch(spark, _stream_dir(spark, data_dir, name, "checkpoint")) for key, name in streams.items()}
+
+
+def _is_new(batches: dict[str, int], record: dict) -> bool:
+    return any(record.get(key) != number for key, number in batches.items())
+
+
 def streaming_drive_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive-result shares over every play landed so far by the streaming ingest.
 
     The drive table behind the shares is kept by the per-game refresh, so a
     run after new plays land rebuilds only the games they touch (and the
-    games whose previous play moved with them) instead of every drive.
+    games whose previous play moved with them) instead of every drive.  A run
+    without new plays reads none.
     """
     plays = _landed(spark, data_dir, typed=True)
-    table = RF.refresh_drive_table(spark, plays, _stream_dir(spark, data_dir, "landed_drive_table_versions"))
-    return A.drive_result_distribution(table)
+    state, batches = _stream_dir(spark, data_dir, "landed_drive_table_versions"), _batches(spark, data_dir, "typed_plays")
+    if _is_new(batches, RF.published_record(spark, state)):
+        RF.refresh_drive_table(spark, plays, state, record=_record(plays, batches))
+    return A.drive_result_distribution(RF.published_drive_table(spark, state))
+
+
+def _record(plays: DataFrame, batches: dict[str, int], winners: DataFrame | None = None) -> DataFrame:
+    """One row: the latest play arrival and correction, and the last batch of each stream."""
+    last = F.lit(None).cast("timestamp") if winners is None else winners.agg(F.max("updated_at")).scalar()
+    return plays.agg(F.max("ingested_at").alias("last_arrival")).select(
+        "last_arrival", last.alias("last_correction"), *[F.lit(n).alias(key) for key, n in batches.items()])
 
 
 def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed plays with every correction received so far applied, latest correction winning."""
-    return C.apply_corrections(_landed(spark, data_dir, typed=False), _winners(spark, data_dir))
+    """Keep a play table with every correction received so far applied, latest correction winning.
+
+    The table is published in versions by the batches it holds, so a run without new plays or corrections
+    leaves it as it is, and a stopped run is repeated whole.
+    """
+    plays, winners = _landed(spark, data_dir, typed=False), _winners(spark, data_dir)
+    state, batches = _stream_dir(spark, data_dir, "merged_plays"), _batches(spark, data_dir, "raw_plays", "corrections")
+    if _is_new(batches, RF.published_record(spark, state)):
+        version = V.next_version(spark, state)
+        S.write_by_season(C.apply_corrections(plays, winners), posixpath.join(version, "plays"))
+        _record(plays, batches, winners).write.parquet(posixpath.join(version, "record"))
+        V.commit_version(spark, version)
+    return S.read_by_season(spark, posixpath.join(V.latest_version(spark, state), "plays"), SC.RAW_PRO_PLAYS)
 
 
 def daily_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -598,23 +629,20 @@ def refresh_drive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the published drive table up to date with every play and correction received.
 
     New play files and corrections are taken from their feeds since the last
-    committed run (the stream checkpoints record what was applied).  Only the
+    committed run (the stream checkpoints record what was applied); without any, the
+    published table is returned as it is.  Only the
     games whose corrected plays changed, and the games whose previous play
     moved with them, are rebuilt; each version is published by its commit
     marker, so readers never see a half-written table and a rerun after a
-    stop leaves the same table.  A run log records the latest play arrival
+    stop leaves the same table.  The version records the latest play arrival
     and correction time applied.
     """
-    plays = _landed(spark, data_dir, typed=False)
-    winners = _winners(spark, data_dir)
-    corrected = C.apply_corrections(plays, winners).where(F.col("season").isin(list(S.PRO_SEASONS)))
-    state = _stream_dir(spark, data_dir, "drive_table_versions")
-    table = RF.refresh_drive_table(spark, S.type_pro_plays(corrected), state)
-    log = plays.agg(F.max("ingested_at").alias("last_arrival")).crossJoin(
-        winners.agg(F.max("updated_at").alias("last_correction")))
-    log.withColumn("version", F.lit(V.latest_version(spark, state))).write.mode("append").parquet(
-        _stream_dir(spark, data_dir, "drive_table_runs"))
-    return table
+    plays, winners = _landed(spark, data_dir, typed=False), _winners(spark, data_dir)
+    state, batches = _stream_dir(spark, data_dir, "drive_table_versions"), _batches(spark, data_dir, "raw_plays", "corrections")
+    if _is_new(batches, RF.published_record(spark, state)):
+        corrected = C.apply_corrections(plays, winners).where(F.col("season").isin(list(S.PRO_SEASONS)))
+        RF.refresh_drive_table(spark, S.type_pro_plays(corrected), state, record=_record(plays, batches, winners))
+    return RF.published_drive_table(spark, state)
 
 
 def points_per_drive(spark: SparkSession, data_dir: str) -> DataFrame:

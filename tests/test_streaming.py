@@ -92,3 +92,36 @@ def test_arrival_counts_match_batch(spark, feed):
                 .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("game_id").alias("games"),
                      F.count_if(F.datediff("ingest_date", "f") > 30).alias("late_plays")))
     assert _rows(got.select("ingest_date", "season", "plays", "games", "late_plays")) == _rows(expected)
+
+
+def test_published_tables_follow_the_feeds_and_rest_without_news(spark, feed):
+    from drivelab import studies
+
+    inbox = feed["root"]
+    _deliver(feed["plays"].where(F.col("__t") <= feed["cut"]), inbox, "pro_plays.parquet/part1")
+    _deliver(feed["updates"].where(F.col("__t") > feed["ucut"]), inbox, "pro_play_updates.parquet/part1")
+    versions = lambda: sorted(os.listdir(studies._stream_dir(spark, inbox, "merged_plays").removeprefix("file:")))
+
+    def batch():
+        updates = S.read_play_updates(spark, os.path.join(inbox, "pro_play_updates.parquet", "*"))
+        return C.apply_corrections(S.read_raw_pro_plays(spark, os.path.join(inbox, "pro_plays.parquet", "*")), updates)
+
+    assert _rows(studies.streaming_corrections_merge(spark, inbox)) == _rows(batch())
+    studies.refresh_drive_table(spark, inbox)
+    seen = versions()
+    assert _rows(studies.streaming_corrections_merge(spark, inbox)) == _rows(batch()) and versions() == seen
+    # The rest arrives, and the next run stops before it publishes.
+    _deliver(feed["plays"].where(F.col("__t") > feed["cut"]), inbox, "pro_plays.parquet/part2")
+    _deliver(feed["updates"].where(F.col("__t") <= feed["ucut"]), inbox, "pro_play_updates.parquet/part2")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(studies.V, "commit_version", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        patch.setattr(RF, "commit_version", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        for job in (studies.streaming_corrections_merge, studies.refresh_drive_table):
+            with pytest.raises(KeyboardInterrupt):
+                job(spark, inbox)
+    assert _rows(studies.streaming_corrections_merge(spark, inbox)) == _rows(batch())
+    typed = S.type_pro_plays(batch().where(F.col("season").isin(list(S.PRO_SEASONS))))
+    assert _rows(studies.refresh_drive_table(spark, inbox)) == _rows(D.drive_table(typed))
+    record = RF.published_record(spark, studies._stream_dir(spark, inbox, "drive_table_versions"))
+    assert record["last_arrival"] == feed["plays"].agg(F.max("ingested_at")).first()[0]
+    assert record["last_correction"] == feed["updates"].agg(F.max("updated_at")).first()[0]
