@@ -33,6 +33,8 @@ _ASIDE = frozenset("head nav header footer aside form menu dialog select button"
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 _BOXES = _ARTICLE | {"div", "section", "td"}
+# Names that tell a state of the page, not what an element is: has-sidebar, no-ads, comments-open.
+_STATES = re.compile(r"(?<![\w-])(?:has|no|with|without|is|hide|show)[-_][\w-]+|[\w-]+[-_](?:open|closed|enabled|disabled|on|off)(?![\w-])", re.I)
 # Words that mark an element as no article text, as whole words of its class, id or role.
 _ASIDE_WORDS = re.compile(
     r"(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*)(?<![a-z0-9])"
@@ -41,11 +43,12 @@ _ASIDE_WORDS = re.compile(
     r"sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z0-9])", re.I)
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool, int]]:
-    """Lines of text with their length outside links, whether each stands in an article, and the number of the box
-    around it; gaps are empty lines."""
-    lines: list[tuple[str, int, bool, int]] = []
+def page_lines(page: str) -> list[tuple[str, int, bool, int, int]]:
+    """Lines of text with their length outside links, whether each stands in an article or main element, and the numbers
+    of the box and of the outermost article element around it (0 without one); gaps are empty lines."""
+    lines: list[tuple[str, int, bool, int, int]] = []
     boxes, n_boxes = [("", 0)], 0
+    nested = article = n_articles = 0
     parts: list[str] = []
     plain = articles = links = depth = at = 0
     aside = ""  # tag of the part being left out
@@ -53,7 +56,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool, int]]:
     def end_line() -> None:
         nonlocal plain
         if text := " ".join("".join(parts).split()):
-            lines.append((text, plain, articles > 0, boxes[-1][1]))
+            lines.append((text, plain, articles > 0, boxes[-1][1], article))
         parts.clear()
         plain = 0
 
@@ -80,9 +83,10 @@ def page_lines(page: str) -> list[tuple[str, int, bool, int]]:
                         aside = ""
                 continue
         if opens and tag not in _VOID and tag != "body" and (
-                tag in _ASIDE and not (tag == "header" and articles) or _ASIDE_WORDS.search(m["attrs"])):
+                tag in _ASIDE and not (tag == "header" and articles)
+                or _ASIDE_WORDS.search(m["attrs"]) and _ASIDE_WORDS.search(_STATES.sub("", m["attrs"]))):
             end_line()
-            lines.extend([("", 0, False, 0)] * WINDOW)
+            lines.extend([("", 0, False, 0, 0)] * WINDOW)
             aside, depth = tag, 1
         elif tag == "a":
             links = int(opens)
@@ -90,6 +94,11 @@ def page_lines(page: str) -> list[tuple[str, int, bool, int]]:
             end_line()
             if tag in _ARTICLE:
                 articles = max(0, articles + (1 if opens else -1))
+            if tag == "article":
+                nested = max(0, nested + (1 if opens else -1))
+                if opens and nested == 1:
+                    n_articles += 1
+                article = n_articles if nested else 0
             if tag in _BOXES:
                 if opens:
                     n_boxes += 1
@@ -105,11 +114,15 @@ def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by a space; empty for a null page or one without text."""
     lines = page_lines(page or "")
     lengths = [n for _, n, *_ in lines] + [0] * WINDOW
-    marked = _regions([t if inside else "" for t, _, inside, _ in lines], [n if x[2] else 0 for x, n in zip(lines, lengths)])
-    texts = ["" if inside else t for t, _, inside, _ in lines]
+    marked = _regions([t if inside else "" for t, _, inside, *_ in lines], [n if x[2] else 0 for x, n in zip(lines, lengths)])
+    texts = ["" if inside else t for t, _, inside, *_ in lines]
     regions = _regions(texts, lengths := [0 if x[2] else n for x, n in zip(lines, lengths)])
     if marked and (not regions or max(marked)[0] >= max(regions)[0]):
-        return " ".join(t for t, _, inside, _ in lines if t and inside)
+        # Other article elements than that of the highest peak are teaser cards.
+        own = [n if x[2] else 0 for x, n in zip(lines, [n for _, n, *_ in lines])]
+        peak = max(range(len(own)), key=lambda i: sum(own[i : i + WINDOW]))
+        article = max(lines[peak : peak + WINDOW], key=lambda x: x[1] if x[2] else -1)[4]
+        return " ".join(t for t, _, inside, _, a in lines if t and inside and (a in (0, article) or not article))
     if not regions:
         return ""
     least = min(MIN_PEAK, max(regions)[0])

@@ -224,3 +224,12 @@ def test_sentencepiece_parity_and_round_trip():
     texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choices("ab é漢\n  the.,", k=40)) for _ in range(300)]
     for text, (ids, same) in zip(texts, codec.encode(texts), strict=True):
         assert same and ids.tolist() == codec.original.encode(text) and codec.decode(ids) == text
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar">%s</div>', '<article class="post no-sidebar">%s</article>', '<main class="no-sidebar">%s</main>',
+    '<div class="post comments-open">%s</div><div class="comments">First!</div>',
+    '<article>%s</article><article class="card"><p>Another story in short.</p></article>'])
+def test_states_of_a_page_and_teaser_cards_leave_the_story_alone(page):
+    story = "People tell of the river and its three bridges to this day. " * 3
+    assert html_text.main_text("<body>" + page % f"<p>{story}</p>" + "</body>") == story.strip()
