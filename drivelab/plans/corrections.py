@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelab.sources.schemas import PRO_COLUMNS
@@ -93,3 +93,23 @@ def correction_conflicts(updates: DataFrame) -> DataFrame:
         .where((F.col("tied_corrections") >= 2) & (F.col("__versions") >= 2))
         .drop("__versions")
     )
+
+
+def play_history(plays: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every play, with the time from ``valid_from`` to ``valid_to`` (null while it still holds).
+
+    A delivered play is its first version, unless a correction of it is as old or older.  Of corrections
+    of one moment the one with the greatest ``update_id`` counts.  A deletion ends the version before it.
+    """
+    counted = updates.groupBy("play_key", "updated_at").agg(F.max("update_id").alias("update_id"))
+    corrections = updates.join(counted, ["play_key", "updated_at", "update_id"], "left_semi").withColumnRenamed(
+        "updated_at", "valid_from")
+    delivered = plays.select(*PRO_COLUMNS).dropDuplicates(["play_key"]).withColumn("valid_from", F.col("ingested_at"))
+    versions = corrections.unionByName(delivered, allowMissingColumns=True)
+    key = Window.partitionBy("play_key")
+    from_feed = F.col("update_id").isNull()
+    first = F.min(F.when(~from_feed, F.col("valid_from"))).over(key)
+    kept = versions.withColumn("first", first).where(~from_feed | F.col("first").isNull() | (F.col("first") > F.col("valid_from")))
+    return (kept.withColumn("valid_to", F.lead("valid_from").over(key.orderBy("valid_from")))
+            .where(from_feed | (F.col("op") != "delete"))
+            .select("play_key", "valid_from", "valid_to", "update_id", *VALUE_COLUMNS))

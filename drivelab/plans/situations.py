@@ -31,21 +31,24 @@ def _scrimmage() -> Column:
     return F.col("play_type").isin("pass", "run")
 
 
-def next_scores(plays: DataFrame) -> DataFrame:
+def _score() -> tuple[Column, Column]:
+    """Points that a play scores (null if none), and the team that gets them."""
+    c = F.col
+    made, safety = c("field_goal_result") == "made", c("safety") == 1
+    points = F.when(c("td_team").isNotNull(), TOUCHDOWN_POINTS).when(made, FIELD_GOAL_POINTS).when(safety, SAFETY_POINTS)
+    return points, F.when(c("td_team").isNotNull(), c("td_team")).when(made, c("posteam")).when(safety, c("defteam"))
+
+
+def next_scores(plays: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each play once, with ``value``: the points of the next score in its half, negative if the other team gets them.
 
     A play that scores is its own next score.  ``value`` is 0 if nobody scores again before the half ends.
+    ``keep`` names more play columns that stay.
     """
-    c = F.col
-    points = (F.when(c("td_team").isNotNull(), TOUCHDOWN_POINTS)
-              .when(c("field_goal_result") == "made", FIELD_GOAL_POINTS)
-              .when(c("safety") == 1, SAFETY_POINTS))
-    scorer = (F.when(c("td_team").isNotNull(), c("td_team"))
-              .when(c("field_goal_result") == "made", c("posteam"))
-              .when(c("safety") == 1, c("defteam")))
+    c, (points, scorer) = F.col, _score()
     half = ("season", "game_id", "game_half")
     seen = nearest_row(
-        plays.select(*half, "play_seq", "play_key", "play_type", "down", "yardline_100", "posteam",
+        plays.select(*half, "play_seq", "play_key", "play_type", "down", "yardline_100", "posteam", *keep,
                      points.alias("points"), scorer.alias("scorer")),
         ("points", "scorer"), segment=half, within=half, seq="play_seq", ties=("play_key",),
         where=c("points").isNotNull(), following=True, itself=True, out="next", copy="again")
@@ -54,13 +57,49 @@ def next_scores(plays: DataFrame) -> DataFrame:
     return seen.where(~c("again")).withColumn("value", value).drop("again", "next", "points", "scorer")
 
 
+def _valued() -> Column:
+    """Whether a play of ``next_scores`` tells what its situation is worth."""
+    return _scrimmage() & F.col("down").isNotNull() & F.col("posteam").isNotNull() & field_bucket_label("yardline_100").isNotNull()
+
+
 def expected_points(plays: DataFrame) -> DataFrame:
     """Mean value of the next score by down and field position, over passes and runs."""
-    kept = next_scores(plays).where(_scrimmage()).withColumn("field_position", field_bucket_label("yardline_100"))
-    return (kept.dropna(subset=["down", "posteam", "field_position"]).groupBy("down", "field_position")
+    return (next_scores(plays).where(_valued()).groupBy("down", field_bucket_label("yardline_100").alias("field_position"))
             .agg(F.count(F.lit(1)).alias("plays"), F.avg("value").alias("expected_points")))
 
 
+def big_play_value(plays: DataFrame) -> DataFrame:
+    """What each kind of big defensive play is worth to the defense: the situation before and after it, and the next score.
+
+    Punts are listed for comparison.  All values are points for the team on defense.
+    """
+    c = F.col
+    kind = F.when(c("safety") == 1, "safety")
+    for column in ("interception", "fumble_lost", "fourth_down_failed"):
+        kind = kind.when((c("touchdown") == 0) & (c(column) == 1), column)
+    kind = (kind.when((c("touchdown") == 0) & ((c("field_goal_result") == "blocked") | (c("punt_blocked") == 1)), "blocked_kick")
+            .when((c("touchdown") == 0) & (c("play_type") == "punt"), "punt"))
+    half = ("season", "game_id", "game_half")
+    scored = next_scores(plays.withColumn("kind", kind), keep=("defteam", "kind")).withColumn(
+        "field_position", field_bucket_label("yardline_100"))
+    seen = nearest_row(scored, ("down", "field_position", "posteam", "value"), segment=half, within=half, seq="play_seq",
+                       ties=("play_key",), where=_valued(), following=True, out="then")
+    # One row per down and field position.
+    worth = expected_points(plays).select("down", "field_position", "expected_points")
+    big = (seen.where(c("kind").isNotNull()).select("kind", "defteam", "posteam", "down", "field_position", "then",
+                                                    c("then.down").alias("then_down"), c("then.field_position").alias("then_position"))
+           .join(worth, ["down", "field_position"], "left")
+           .join(worth.toDF("then_down", "then_position", "then_points"), ["then_down", "then_position"], "left"))
+
+    def ours(value: Column, posteam: Column) -> Column:
+        return F.when(posteam == c("defteam"), value).otherwise(-value)
+
+    return big.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("plays"), F.avg(ours(c("expected_points"), c("posteam"))).alias("value_before"),
+        F.avg(ours(c("then_points"), c("then.posteam"))).alias("value_after"),
+        F.avg(ours(c("then.value"), c("then.posteam"))).alias("next_score"))
+
+
 def drive_ball_sources(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Per (game_id, drive): how the offense got the ball, told by the last real play before the drive's first."""
     c = F.col
@@ -105,15 +144,24 @@ def gain_by_play_number(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> D
         F.avg(converted.cast("int")).alias("conversion_rate"))
 
 
+def offensive_drives(plays: DataFrame, **start: Column) -> DataFrame:
+    """Per (season, game_id, drive) with a pass or run: the team of the first one and whether the drive ``scored``.
+
+    ``start`` names further values of that first play.  Drives of unknown team or end are left out.
+    """
+    order = D.play_order()
+    return (plays.where(_scrimmage() & F.col("drive").isNotNull()).groupBy("season", "game_id", "drive")
+            .agg(F.min_by("posteam", order).alias("team"), F.min_by(F.col("drive_ended_with_score") == 1, order).alias("scored"),
+                 *[F.min_by(value, order).alias(name) for name, value in start.items()])
+            .dropna(subset=["team", "scored"]))
+
+
 def team_scoring_streaks(plays: DataFrame) -> DataFrame:
     """Per season and team: how often a drive scores after the team's drive before it scored, and after it didn't."""
-    order = D.play_order()
-    drives = (plays.where(_scrimmage() & F.col("drive").isNotNull()).groupBy("season", "game_id", "drive")
-              .agg(F.min_by("posteam", order).alias("team"), F.min_by("drive_ended_with_score", order).alias("ended"))
-              .dropna(subset=["team", "ended"]))
+    drives = offensive_drives(plays)
     # One row per drive number is left, so even the placeholder game is a small group here.
-    before = F.lag(F.col("ended") == 1).over(Window.partitionBy("season", "game_id", "team").orderBy("drive"))
-    scored = F.col("ended") == 1
+    before = F.lag("scored").over(Window.partitionBy("season", "game_id", "team").orderBy("drive"))
+    scored = F.col("scored")
     counted = drives.withColumn("before", before).where(F.col("before").isNotNull()).groupBy("season", "team").agg(
         F.count_if("before").alias("after_score"), F.count_if(~F.col("before")).alias("after_no_score"),
         F.count_if(F.col("before") & scored).alias("both"), F.count_if(~F.col("before") & scored).alias("only"))
@@ -146,3 +194,46 @@ def first_play_touchdown_gap(plays: DataFrame, cfg: StudyConfig = StudyConfig())
     return rates.select(
         "*", ((c("bd_share") - c("nbd_share")) * (with_bd + with_nbd) / 2).alias("call_effect"),
         ((with_bd - with_nbd) * (c("bd_share") + c("nbd_share")) / 2).alias("success_effect"))
+
+
+def drives_since_big_play(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
+    """Scoring rate of a team's first, second ... drive since its defense's last big play (0: none so far), by start.
+
+    ``plays`` must be free of the placeholder game: a game is read in one piece.
+    """
+    c = F.col
+    big = (c("safety") == 1) | ((c("touchdown") == 0) & (
+        (c("interception") == 1) | (c("fumble_lost") == 1) | (c("fourth_down_failed") == 1) | (c("punt_blocked") == 1)
+        | (c("field_goal_result") == "blocked")))
+    drives = offensive_drives(plays, at=F.struct("play_seq", "play_key"), yards=c("yardline_100"), margin=c("score_differential"))
+    events = drives.withColumn("big", F.lit(0)).unionByName(
+        plays.where(big & c("defteam").isNotNull()).select(
+            "season", "game_id", c("defteam").alias("team"), F.struct("play_seq", "play_key").alias("at"), F.lit(1).alias("big")),
+        allowMissingColumns=True)
+    game = Window.partitionBy("season", "game_id", "team")
+    counted = events.withColumn("spell", F.sum("big").over(game.orderBy("at", "big"))).where("big = 0").withColumn(
+        "number", F.row_number().over(Window.partitionBy("season", "game_id", "team", "spell").orderBy("at")))
+    return (counted.withColumn("starting_position", field_bucket_label("yards"))
+            .where(c("starting_position").isNotNull() & (F.abs("margin") < cfg.margin))
+            .groupBy(F.when(c("spell") > 0, c("number")).otherwise(0).alias("drives_since"), "starting_position")
+            .agg(F.count(F.lit(1)).alias("drives"), F.avg(c("scored").cast("int")).alias("scoring_rate")))
+
+
+def game_won_after_big_play(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
+    """How often the team with the ball goes on to win, by cohort of the drive and score when it starts.
+
+    ``plays`` must be free of the placeholder game, whose points belong to many games.
+    """
+    c, order, (points, scorer) = F.col, F.col(D.ORDER), _score()
+    first = {name: F.min_by(column, order) for name, column in (
+        ("season", "season"), ("team", "posteam"), ("opponent", "defteam"), ("lead", "score_differential"))}
+    drives = D.drive_table(plays, cfg, first, keep=("posteam", "defteam", "score_differential")).dropna(subset=["team", "opponent"])
+    final = plays.select("season", "game_id", scorer.alias("team"), points.alias("points")).where("points IS NOT NULL").groupBy(
+        "season", "game_id", "team").agg(F.sum("points").alias("points"))
+    played = (drives.select("season", "game_id", "team", "opponent", "BD_drive", "lead")
+              .join(final, ["season", "game_id", "team"], "left")
+              .join(final.toDF("season", "game_id", "opponent", "against"), ["season", "game_id", "opponent"], "left"))
+    ahead = F.coalesce("points", F.lit(0)) - F.coalesce("against", F.lit(0))
+    return played.groupBy("BD_drive", c("lead").alias("score_differential")).agg(
+        F.count(F.lit(1)).alias("drives"), F.count_if(ahead > 0).alias("wins"), F.count_if(ahead == 0).alias("ties")
+    ).withColumn("win_rate", ratio(c("wins"), c("drives")))

@@ -199,6 +199,18 @@ def team_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return SI.team_scoring_streaks(pro_plays(spark, data_dir, None))
 
 
+def big_play_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.big_play_value(pro_plays(spark, data_dir, None))
+
+
+def drives_since_big_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.drives_since_big_play(S.read_pro_plays(spark, _repaired_feed(spark, data_dir)[0]))
+
+
+def game_won_after_big_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.game_won_after_big_play(S.read_pro_plays(spark, _repaired_feed(spark, data_dir)[0]))
+
+
 def first_play_touchdown_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return SI.first_play_touchdown_gap(pro_plays(spark, data_dir))
 
@@ -391,6 +403,13 @@ def plays_as_of(spark: SparkSession, data_dir: str, moment: str = "2015-01-01 00
     return C.as_of(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir), moment)
 
 
+def play_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every version each play ever had with the time it was valid, and return that table."""
+    out = out or _out(spark, data_dir, "play_history")
+    C.play_history(raw_pro_plays(spark, data_dir), play_updates(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def correction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.correction_conflicts(play_updates(spark, data_dir))
 
@@ -502,12 +521,8 @@ def resolve_unmatched_plays(spark: SparkSession, data_dir: str, out: str | None
     return resolved.select("play_key", "season", "play_seq", "status", "matched_game_id").dropDuplicates(["play_key"])
 
 
-def repaired_feed_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Drive-result shares from a play feed without repeated deliveries and without the placeholder game.
-
-    Writes the de-duplicated plays, the repaired plays, the plays that no game could be found for and the drive table;
-    all are published together.
-    """
+def _repaired_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[str, str]:
+    """Publish the repaired plays and their drive table; return where they are."""
     version = V.next_version(spark, out or _out(spark, data_dir, "repaired_feed_study"))
     plays = _write_deduplicated(spark, raw_pro_plays(spark, data_dir), version).drop("deliveries")
     resolved_path = posixpath.join(version, "placeholder_plays")
@@ -518,7 +533,16 @@ def repaired_feed_study(spark: SparkSession, data_dir: str, out: str | None = No
     S.write_by_season(FR.refile(plays, resolved.where("status = 'matched'")), repaired)
     D.drive_table(S.read_pro_plays(spark, repaired)).write.parquet(drives)
     V.commit_version(spark, version)
-    return A.drive_result_distribution(spark.read.parquet(drives))
+    return repaired, drives
+
+
+def repaired_feed_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Drive-result shares from a play feed without repeated deliveries and without the placeholder game.
+
+    Writes the de-duplicated plays, the repaired plays, the plays that no game could be found for and the drive table;
+    all are published together.
+    """
+    return A.drive_result_distribution(spark.read.schema(D.DRIVE_TABLE_SCHEMA).parquet(_repaired_feed(spark, data_dir, out)[1]))
 
 
 # --- statistics ------------------------------------------------------------

@@ -73,3 +73,24 @@ def test_as_of(spark):
     assert at(T0 + 2 * h) == [(1, 6.0)]
     assert at(T0 + 4 * h) == [(1, 6.0), (2, 7.0)]
     assert at(T0 + 6 * h) == [(2, 7.0)]
+
+
+def test_history_has_each_version_once(spark):
+    import datetime as dt
+
+    from drivelab.plans.corrections import play_history
+    from drivelab.sources.schemas import RAW_PRO_PLAY_UPDATES, RAW_PRO_PLAYS
+
+    # Made-up deliveries and corrections of four plays.
+    day = lambda d: dt.datetime(2010, 9, d)
+    delivered = [{"play_key": k, "ingested_at": day(d), "yards_gained": 0.0} for k, d in [(1, 5), (1, 5), (2, 5), (3, 5)]]
+    fixes = [(1, 1, "upsert", 7, 1.0), (2, 1, "upsert", 7, 2.0), (3, 1, "delete", 9, None), (4, 1, "upsert", 11, 3.0),
+             (5, 2, "upsert", 4, 4.0), (6, 4, "upsert", 6, 5.0), (7, 4, "delete", 8, None)]
+    plays = spark.createDataFrame([tuple(r.get(f.name) for f in RAW_PRO_PLAYS) for r in delivered], RAW_PRO_PLAYS)
+    updates = spark.createDataFrame([
+        tuple(dict(update_id=u, play_key=k, op=op, updated_at=day(d), yards_gained=y).get(f.name) for f in RAW_PRO_PLAY_UPDATES)
+        for u, k, op, d, y in fixes], RAW_PRO_PLAY_UPDATES)
+    got = sorted((r.play_key, r.valid_from.day, r.valid_to and r.valid_to.day, r.update_id, r.yards_gained)
+                 for r in play_history(plays, updates).collect())
+    assert got == [(1, 5, 7, None, 0.0), (1, 7, 9, 2, 2.0), (1, 11, None, 4, 3.0), (2, 4, None, 5, 4.0), (3, 5, None, None, 0.0),
+                   (4, 6, 8, 6, 5.0)]

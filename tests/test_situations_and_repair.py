@@ -176,3 +176,35 @@ def test_stopped_version_stays_unseen(spark, tmp_path):
     third = versions.next_version(spark, folder)
     versions.commit_version(spark, third)
     assert versions.latest_version(spark, folder) == third
+
+
+def test_drives_are_counted_from_the_last_big_play(spark):
+    table = plays(spark, [
+        dict(drive=1.0), dict(drive=2.0, posteam="BBB", defteam="AAA", interception=1.0),  # AAA intercepts
+        dict(drive=3.0, drive_ended_with_score=1.0), dict(drive=4.0, posteam="BBB", defteam="AAA"),
+        dict(drive=5.0, score_differential=14.0), dict(drive=6.0, yardline_100=20.0),
+        dict(drive=7.0, posteam="BBB", defteam="AAA", safety=1.0, touchdown=1.0), dict(drive=8.0),
+    ])
+    got = {(r.drives_since, r.starting_position): (r.drives, r.scoring_rate) for r in SI.drives_since_big_play(table).collect()}
+    # AAA's drives 1 (before any), 3 and 8 (right after), 5 (not close, but counted) and 6; BBB never made a big play.
+    assert got == {(0, "71-80"): (4, 0.0), (1, "71-80"): (2, 0.5), (3, "11-20"): (1, 0.0)}
+
+
+def test_final_points_decide_who_won(spark):
+    table = plays(spark, [
+        dict(drive=1.0, interception=1.0), dict(drive=2.0, posteam="BBB", defteam="AAA"), dict(drive=3.0, score_differential=-3.0),
+        dict(game_half="Half2", td_team="BBB"), dict(game_half="Half2", field_goal_result="made"),
+        dict(game_id="2010_02_B", posteam="CCC", defteam="DDD"),
+    ])
+    got = {(r.BD_drive, r.score_differential): (r.drives, r.wins, r.ties) for r in SI.game_won_after_big_play(table).collect()}
+    assert got == {("NBD_Drive", 0): (2, 0, 1), ("BD_Drive", 0): (1, 1, 0), ("NBD_Drive", -3): (1, 0, 0)}
+
+
+def test_big_play_value_is_seen_from_the_defense(spark):
+    table = plays(spark, [
+        dict(interception=1.0), dict(posteam="BBB", defteam="AAA", yardline_100=30.0),
+        dict(posteam="BBB", defteam="AAA", yardline_100=20.0, field_goal_result="made", play_type="field_goal"),
+    ])
+    r = SI.big_play_value(table).first()
+    # BBB's defense gains the three points that BBB kicks later.
+    assert (r.kind, r.plays, r.value_before, r.value_after, r.next_score) == ("interception", 1, 3.0, 3.0, 3.0)
