@@ -62,6 +62,7 @@ def nearest_row(
     out: str = "nearest",
     position: str | None = None,
     copy: str | None = None,
+    tails: DataFrame | None = None,
     group_chars: int = DEFAULT_GROUP_CHARS,
     group_width: int = DEFAULT_GROUP_WIDTH,
 ) -> DataFrame:
@@ -78,6 +79,9 @@ def nearest_row(
     copies consistently with ``out``: among copies, the one with the lower
     position is met first in the direction of the scan.  ``copy`` names an optional
     boolean column that is false on exactly one of them.
+
+    A caller that has aggregated the rows anyway can give ``tails``: the segment columns, ``__blk`` (the
+    position divided by ``block``, rounded down) and ``__tail``, the struct of the segment's last wanted row.
     """
     segment, ties, within = list(segment), list(ties), list(within)
     if not set(within) <= set(segment):
@@ -88,7 +92,8 @@ def nearest_row(
     rows = df.withColumn("__blk", F.floor(F.col(seq) / F.lit(block))).withColumn(
         hit, packed if where is None else F.when(where, packed))
     place = F.when(F.col(hit).isNotNull(), F.struct(seq, *ties))
-    tails = rows.groupBy(*seg_keys).agg((F.min_by if following else F.max_by)(hit, place).alias("__tail")).checkpoint()
+    if tails is None:
+        tails = rows.groupBy(*seg_keys).agg((F.min_by if following else F.max_by)(hit, place).alias("__tail")).checkpoint()
     coarse = _coarse_key(df, segment[-1], group_chars, group_width)
     carried = _carried_tails(tails, seg_keys, within, segment[:-1], coarse, following)
 

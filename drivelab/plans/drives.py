@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from drivelab.config import StudyConfig
 from drivelab.functions.columns import field_bucket_label, flag, sum_or_zero
 from drivelab.operators.sequence import DEFAULT_BLOCK, packed_key_order, packed_order, prev_or, previous_row
+from drivelab.session import ensure_checkpoint_dir
 from drivelab.sources.schemas import PRO_ORDER
 
 DRIVE_KEYS = ("game_id", "drive", "drive_start_quarter", "starting_position",
@@ -68,14 +69,18 @@ def play_order() -> Column:
     return packed_key_order("season", "play_seq", "play_key")
 
 
+_DRIVE = ("game_id", "__dk", "__dn")
+
+
 def _drive_join_keys(df: DataFrame) -> DataFrame:
     """Null-free keys of a drive (a null drive is one of its own), and ``__part``, which cuts it into blocks of positions.
 
     The feed's placeholder game holds a large share of all plays in few drive numbers, so a join by drive alone
     would bring each of them to one task.
     """
-    return df.withColumns({"__dk": F.coalesce(F.col("drive"), F.lit(0)), "__dn": F.col("drive").isNull(),
-                           "__part": F.xxhash64("season", F.floor(F.col("play_seq") / F.lit(DEFAULT_BLOCK)))})
+    block = F.floor(F.col("play_seq") / F.lit(DEFAULT_BLOCK))
+    return df.withColumns({"__dk": F.coalesce(F.col("drive"), F.lit(0)), "__dn": F.col("drive").isNull(), "__blk": block,
+                           "__part": F.xxhash64("season", block)})
 
 
 def eligible_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
@@ -87,31 +92,41 @@ def eligible_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFr
     )
 
 
-def drive_starts(eligible: DataFrame) -> DataFrame:
-    """Start quarter and field position of each (game_id, drive) from its earliest eligible play, for each part of it.
+def drive_parts(eligible: DataFrame, cfg: StudyConfig, last: tuple[str, ...] = ()) -> DataFrame:
+    """One row per part of a drive that starts in the configured quarter, with the drive's start quarter and field position.
 
-    An aggregate with partial sums in each task finds the earliest play of every part; a window over the parts,
-    one row for each, finds the earliest of the drive.
+    An aggregate with partial sums in each task finds the earliest play of every part; a window over the parts
+    finds the earliest of the drive.  ``last`` names play columns to take from the part's last play in a close game, as
+    struct ``__tail``; ``__last`` is its place (both are null without such a play).
     """
-    order = play_order()
-    drive = ["game_id", "__dk", "__dn"]
-    parts = _drive_join_keys(eligible).groupBy(*drive, "__part").agg(
-        F.min_by("qtr", order).alias("qtr"), F.min_by("yardline_100", order).alias("yards"), F.min(order).alias("first"))
-    earliest = Window.partitionBy(*drive).orderBy("first")
-    return parts.select(
-        *drive, "__part", F.first("qtr").over(earliest).alias("drive_start_quarter"),
-        field_bucket_label(F.first("yards").over(earliest)).alias("starting_position"))
+    # Within a part only position and key differ.
+    place = F.struct("play_seq", "play_key")
+    tail = [F.max_by(F.struct(*last), F.when(_close(cfg), place)).alias("__tail")] if last else []
+    parts = _drive_join_keys(eligible).groupBy("season", *_DRIVE, "__blk", "__part").agg(
+        F.min(F.struct(place.alias("place"), "qtr", "yardline_100")).alias("start"),
+        *([F.max(F.when(_close(cfg), place)).alias("__last")] if last else []), *tail)
+    earliest = Window.partitionBy(*_DRIVE).orderBy("season", "start.place")
+    return parts.withColumns({
+        "drive_start_quarter": F.first("start.qtr").over(earliest),
+        "starting_position": field_bucket_label(F.first("start.yardline_100").over(earliest)),
+    }).drop("start").where(F.col("drive_start_quarter") == cfg.start_quarter)
+
+
+def _close(cfg: StudyConfig) -> Column:
+    return F.abs(F.col("score_differential")) < cfg.margin
+
+
+def _with_starts(eligible: DataFrame, parts: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Eligible plays in close games, with the start of their drive."""
+    keys = [*_DRIVE, "__part"]
+    starts = parts.select(*keys, "drive_start_quarter", "starting_position")
+    return _drive_join_keys(eligible.where(_close(cfg))).join(starts, keys).drop("__dk", "__dn", "__part", "__blk")
 
 
 def qualifying_plays_full(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Typed plays the main study keeps, with drive_start_quarter and starting_position."""
     eligible = eligible_plays(plays, cfg)
-    starts = drive_starts(eligible).where(F.col("drive_start_quarter") == cfg.start_quarter)
-    return (
-        _drive_join_keys(eligible.where(F.abs(F.col("score_differential")) < cfg.margin))
-        .join(starts, on=["game_id", "__dk", "__dn", "__part"], how="inner")
-        .drop("__dk", "__dn", "__part")
-    )
+    return _with_starts(eligible, drive_parts(eligible, cfg), cfg)
 
 
 def qualifying_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
@@ -136,16 +151,23 @@ def with_fg_blocked(qualifying: DataFrame) -> DataFrame:
     )
 
 
-def with_triggers(qualifying: DataFrame, cfg: StudyConfig = StudyConfig(), keep: tuple[str, ...] = ()) -> DataFrame:
-    """Add the five after_* flags, judged on the previous qualifying play.
+def flagged_plays(plays: DataFrame, cfg: StudyConfig = StudyConfig(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Qualifying plays with the five after_* flags, judged on the previous qualifying play.
 
-    ``keep`` names columns beyond ``PLAY_INPUTS`` that stay.
+    ``keep`` names columns beyond ``PLAY_INPUTS`` that stay.  One aggregation of the plays finds both the
+    drives' starts and what each block of plays hands on to the next; it is saved, and a second pass uses it.
     """
     within = ("game_id",) if cfg.lag_scope == "game" else ()
     teams = ("posteam", "defteam") if cfg.own_defense else ()
-    q = previous_row(with_fg_blocked(qualifying.select(*PLAY_INPUTS, *teams, *keep)), (*LAGGED, *teams[1:]),
+    lagged = (*LAGGED, *teams[1:])
+    ensure_checkpoint_dir(plays.sparkSession)
+    eligible = with_fg_blocked(eligible_plays(plays, cfg))
+    parts = drive_parts(eligible, cfg, lagged).checkpoint()
+    tails = parts.where(F.col("__last").isNotNull()).groupBy("season", "game_id", "__blk").agg(
+        F.max_by("__tail", "__last").alias("__tail"))
+    q = previous_row(_with_starts(eligible, parts, cfg).select(*PLAY_INPUTS, "fg_blocked", *teams, *keep), lagged,
                      segment=("season", "game_id"), seq="play_seq", ties=("play_key",), within=within, out="__prev",
-                     position="__pos")
+                     position="__pos", tails=tails)
     return flags_from_previous(q, cfg.own_defense)
 
 
@@ -193,7 +215,7 @@ def sequence_tails(qualifying: DataFrame) -> DataFrame:
 
 
 def big_play_triggers(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    return with_triggers(qualifying_plays_full(plays, cfg), cfg).select(
+    return flagged_plays(plays, cfg).select(
         "play_key", "season", "game_id", "play_seq", "drive", *TRIGGER_COLUMNS.values()
     )
 
@@ -229,7 +251,7 @@ def roll_up(flagged: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict |
 
 
 def drive_roll_up(plays: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    return roll_up(with_triggers(qualifying_plays_full(plays, cfg), cfg), cfg)
+    return roll_up(flagged_plays(plays, cfg), cfg)
 
 
 def classify_drives(rolled: DataFrame) -> DataFrame:
@@ -280,7 +302,7 @@ def drive_table(plays: DataFrame, cfg: StudyConfig = StudyConfig(), extras: dict
     (see ``roll_up``); ``drive_extras`` names the common ones.  ``keep`` names
     play columns beyond ``PLAY_INPUTS`` that they read.
     """
-    return classify_drives(roll_up(with_triggers(qualifying_plays_full(plays, cfg), cfg, keep), cfg, extras))
+    return classify_drives(roll_up(flagged_plays(plays, cfg, keep), cfg, extras))
 
 
 def college_study_plays(plays: DataFrame, states: DataFrame) -> DataFrame:
@@ -308,7 +330,7 @@ def drive_extras(*names: str) -> dict:
 
 __all__ = [
     "DRIVE_KEYS", "DRIVE_TABLE_COLUMNS", "ROLL_UP_COLUMNS", "PRO_ORDER", "PLAY_INPUTS",
-    "eligible_plays", "drive_starts", "qualifying_plays", "qualifying_plays_full", "with_triggers",
+    "eligible_plays", "drive_parts", "qualifying_plays", "qualifying_plays_full", "flagged_plays",
     "big_play_triggers", "roll_up", "drive_roll_up", "classify_drives", "drive_table", "college_study_plays",
     "drive_extras",
 ]
