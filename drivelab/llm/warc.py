@@ -32,13 +32,14 @@ _RECORD = ("id string, type string, url string, refers_to string, payload_bytes
 
 def find_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html",
                   min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``(id, refers_to)`` of pages whose payload equals that of a larger id and has at least ``min_bytes`` bytes."""
+    """``(id, digest, refers_to)`` of pages whose payload equals that of a larger id and has at least ``min_bytes`` bytes."""
     ensure_checkpoint_dir(pages.sparkSession)
     digests = pages.where(F.octet_length(payload_col) >= min_bytes).select(
         F.col(id_col).alias("id"), F.sha1(payload_col).alias("digest"))
     repeated = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("least")).where(
         "least < refers_to").select("digest", "refers_to").checkpoint()
-    return digests.join(sized(repeated), "digest").where("id < refers_to").select("id", "refers_to").distinct().checkpoint()
+    return digests.join(sized(repeated), "digest").where("id < refers_to").select(
+        "id", "digest", "refers_to").distinct().checkpoint()
 
 
 def _header(name: str, value: Column) -> Column:
@@ -52,11 +53,13 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     """Write every row of ``pages`` as a record of WARC files in the new folder ``path``.
 
     The payload is the text in UTF-8, a null one is empty.  Record ids are
-    ``urn:page:`` and the row's id; rows with a null id have none.
+    ``urn:page:`` and the row's id; rows with a null id have none.  Of rows that share an id, only those with
+    the repeated payload are revisits.
     """
     revisits = find_revisits(pages, id_col, payload_col, min_bytes)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                        F.coalesce(payload_col, F.lit("")).alias("payload")).join(sized(revisits), "id", "left")
+                        F.coalesce(payload_col, F.lit("")).alias("payload")).withColumn("digest", F.sha1("payload")).join(
+        sized(revisits), ["id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
                     _header("Content-Length", F.octet_length("payload")), F.lit("\r\n"))
@@ -69,7 +72,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
                                            "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
-        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("payload"))),
+        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Refers-To", F.concat(urn, F.col("refers_to"), F.lit(">"))),
         _header("WARC-Profile", F.when(revisit, F.lit(
             "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"))),

@@ -218,6 +218,15 @@ def test_warc_round_trip_with_records_inside_payloads(spark, tmp_path):
     assert [i for i in got if got[i].type == "revisit"] == [4] and got[4].refers_to == "5"
 
 
+def test_warc_keeps_both_payloads_of_a_repeated_id(spark, tmp_path):
+    # Made-up pages; the first id has a payload of its own and one that a later page repeats.
+    rows = [(1, "u", "a" * 1200), (1, "u", "b" * 1200), (2, "u", "b" * 1200), (None, "u", "b" * 1200)]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = sorted((r.id or "", r.type, r.payload_digest == hashlib.sha1(b"b" * 1200).hexdigest())
+                 for r in warc.read_warc(spark, str(tmp_path / "w")).collect())
+    assert got == [("", "response", True), ("1", "response", False), ("1", "revisit", True), ("2", "response", True)]
+
+
 def test_sentencepiece_parity_and_round_trip():
     codec = sentencepiece_codec.Codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(7)
