@@ -11,9 +11,8 @@ sequence (one key holding a third of the data) is split into many.
    each segment, its tail.  Only the tails (one narrow row per segment) are saved.
 2. The tails are passed on to the segments that follow.  They are grouped by a coarse
    key that never decreases along the order (the leading segment columns and a
-   prefix of the last one), so this takes windows over few rows at each level:
-   inside a group, over the groups of a leading key (a season), and over the
-   leading keys.
+   prefix of the last one), so this takes windows over few rows at both levels:
+   inside a group, and over the groups.
 3. What reaches a segment from outside becomes its first row, and one window
    per segment gives every row its nearest one.
 
@@ -166,16 +165,11 @@ def _carried_tails(tails: DataFrame, order: list[str], within: list[str], lead:
         # its sequence, which stays small even for the largest key.
         return tails.select(*order, met_before("__tail", within, order).alias("__carry"))
     t = tails.withColumn("__grp", coarse)
-    # One row per group: its last tail, then the last tail of the groups before.
+    # One row per group, in one task: a few for each week of a season, or one for thousands of numbered games.
     group_last = t.groupBy(*lead, "__grp").agg(last_met("__tail", order).alias("__glast"))
-    groups = group_last.select(*lead, "__grp", met_before("__glast", lead or [F.lit(0)], ["__grp"]).alias("__gp"))
-    if lead:
-        # One row per leading key (a season), in one task.
-        lead_last = group_last.groupBy(*lead).agg(last_met("__glast", ["__grp"]).alias("__llast"))
-        before = lead_last.select(*lead, met_before("__llast", [F.lit(0)], lead).alias("__lp"))
-        groups = _left_join(groups, before, lead).withColumn("__gp", F.coalesce("__gp", "__lp"))
+    groups = group_last.select(*lead, "__grp", met_before("__glast", [F.lit(0)], [*lead, "__grp"]).alias("__gp"))
     inside = t.select(*order, "__grp", met_before("__tail", [*lead, "__grp"], order).alias("__p"))
-    return _left_join(inside, groups.select(*lead, "__grp", "__gp"), [*lead, "__grp"]).select(
+    return _left_join(inside, groups, [*lead, "__grp"]).select(
         *order, F.coalesce("__p", "__gp").alias("__carry"))
 
 
