@@ -48,11 +48,12 @@ def shingle_hashes(words: list[bytes], width: int = SHINGLE_WORDS) -> np.ndarray
     return window_hashes(word_hashes(words), min(width, len(words)) or 1)
 
 
-def bound_batches(spark: SparkSession, rows: int = 500) -> None:
-    """Let Python tasks of this session take at most ``rows`` rows at a time.
+def bound_batches(spark: SparkSession, rows: int = 500, size: int = 16 << 20) -> None:
+    """Let Python tasks of this session take at most ``rows`` rows and about ``size`` bytes at a time.
 
     Texts are long, so Spark's usual 10,000 rows take much memory in each task.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, rows)
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        name = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(spark.conf.get(name).rstrip("bB")) <= most:
+            spark.conf.set(name, most)
