@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivelab.plans.corrections import winning_corrections
@@ -125,14 +125,13 @@ def daily_arrival_counts(spark: SparkSession, source: str, state: str, checkpoin
     keys = ["game_id", "season", "ingest_date"]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice below; keep it so the stateful plan runs once.
-        batch.persist()
+        # A batch holds the full count of each key that it touches, which replaces the count of before.
         previous = latest_version(spark, state, before=batch_id)
         merged = batch
         if previous is not None:
-            merged = spark.read.parquet(previous).join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            both = spark.read.parquet(previous).withColumn("new", F.lit(0)).unionByName(batch.withColumn("new", F.lit(1)))
+            merged = both.groupBy(*keys).agg(F.max_by("plays", "new").alias("plays"))
         merged.write.mode("overwrite").parquet(posixpath.join(state, f"v={batch_id:012d}"))
-        batch.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint))
     current = latest_version(spark, state)
@@ -147,10 +146,11 @@ def daily_ingest_counts(arrivals: DataFrame, late_after_days: int = 30) -> DataF
     A play is late when it arrived more than ``late_after_days`` after the
     first arrival of any play of its game.
     """
-    first = arrivals.groupBy("game_id").agg(F.min("ingest_date").alias("__first"))
+    # A game has one row per season and day of arrival, so even the placeholder game is a small group.
+    first = F.min("ingest_date").over(Window.partitionBy("game_id"))
     late = F.datediff("ingest_date", "__first") > late_after_days
     return (
-        arrivals.join(first, "game_id")
+        arrivals.where("game_id IS NOT NULL").withColumn("__first", first)
         .groupBy("ingest_date", "season")
         .agg(F.sum("plays").alias("plays"), F.count_distinct("game_id").alias("games"),
              F.coalesce(F.sum(F.when(late, F.col("plays"))), F.lit(0)).alias("late_plays"))

@@ -1,5 +1,6 @@
 """Streaming jobs: after all input has arrived they equal the batch jobs, and restarts repeat nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -94,6 +95,16 @@ def test_arrival_counts_match_batch(spark, feed):
     assert _rows(got.select("ingest_date", "season", "plays", "games", "late_plays")) == _rows(expected)
 
 
+def test_a_later_batch_replaces_counts_of_plays_without_season(spark, tmp_path):
+    # Plays of a made-up game; two batches add to the same day.
+    inbox, state, ckpt = (str(tmp_path / name) for name in ("in", "state", "ckpt"))
+    for part, keys in (("part1", [1, 2]), ("part2", [3])):
+        rows = [{"play_key": k, "game_id": "g", "ingested_at": dt.datetime(2010, 9, 10, 12)} for k in keys]
+        _deliver(spark.createDataFrame(rows, S.S.RAW_PRO_PLAYS).withColumn("__t", F.lit(0)), inbox, part)
+        counts = SF.daily_ingest_counts(SF.daily_arrival_counts(spark, inbox, state, ckpt))
+    assert [tuple(r)[1:] for r in counts.collect()] == [(None, 3, 1, 0)]
+
+
 def test_published_tables_follow_the_feeds_and_rest_without_news(spark, feed):
     from drivelab import studies
 
