@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drivelab.operators.joins import sized
 from drivelab.operators.sequence import nearest_row
 from drivelab.session import ensure_checkpoint_dir
 
@@ -15,6 +16,10 @@ PLACEHOLDER_GAME = "UNK"
 PLAY_PLACE = ("season", "game_id", "play_seq")
 
 
+# Keys of repeated and replaced plays: up to this many, some 100 MB, are sent to every task, and the plays stay in place.
+FEW_KEYS = 2_000_000
+
+
 def superseded_plays(plays: DataFrame) -> DataFrame:
     """``play_key`` of every delivery that a later one replaced, with the key that ``replaced_by`` names.
 
@@ -33,10 +38,24 @@ def latest_deliveries(plays: DataFrame, superseded: DataFrame) -> DataFrame:
 
     ``superseded`` comes from ``superseded_plays``.  What is left after it are copies of the rows to keep.
     """
+    ensure_checkpoint_dir(plays.sparkSession)
     kept = [c for c in plays.columns if c != "deliveries"]
-    replaced = superseded.groupBy(F.col("replaced_by").alias("play_key")).agg((F.count(F.lit(1)) + 1).alias("deliveries"))
-    once = plays.select(*kept).join(superseded, "play_key", "left_anti").dropDuplicates(["play_key"])
-    return once.join(replaced, "play_key", "left").select(*kept, F.coalesce("deliveries", F.lit(1)).cast("long").alias("deliveries"))
+    replaced = superseded.groupBy(F.col("replaced_by").alias("play_key")).agg(
+        (F.count(F.lit(1)) + 1).alias("deliveries")).checkpoint()
+    current = plays.select(*kept).join(sized(superseded.select("play_key").checkpoint(), FEW_KEYS), "play_key", "left_anti")
+    return _without_copies(current).join(sized(replaced, FEW_KEYS), "play_key", "left").select(
+        *kept, F.coalesce("deliveries", F.lit(1)).cast("long").alias("deliveries"))
+
+
+def _without_copies(plays: DataFrame) -> DataFrame:
+    """One row per ``play_key``; if few keys are repeated, only their rows are moved."""
+    repeated = plays.groupBy("play_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND play_key IS NOT NULL").select(
+        "play_key").checkpoint()
+    if repeated.limit(FEW_KEYS + 1).count() > FEW_KEYS:
+        return plays.dropDuplicates(["play_key"])
+    marked = plays.join(F.broadcast(repeated.withColumn("__copied", F.lit(True))), "play_key", "left").withColumn(
+        "__copied", F.col("__copied").isNotNull() | F.col("play_key").isNull())
+    return marked.where("NOT __copied").unionByName(marked.where("__copied").dropDuplicates(["play_key"])).drop("__copied")
 
 
 def _matches(unmatched: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:

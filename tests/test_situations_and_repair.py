@@ -141,6 +141,19 @@ def test_latest_delivery_wins_and_a_second_run_changes_nothing(spark):
     assert {r.deliveries for r in again.collect()} == {1}
 
 
+def test_few_repeated_plays_leave_the_others_in_place(spark, monkeypatch, capsys):
+    table = raw(spark, [dict(play_seq=1), dict(play_seq=1), dict(play_seq=2), dict(play_seq=3, play_key=None)])
+    table = table.unionByName(table.where("play_key = 102 OR play_key IS NULL"))
+    rows = lambda df: sorted(map(repr, df.collect()))
+    once = FR.latest_deliveries(table, FR.superseded_plays(table))
+    once.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1  # only for the copies
+    assert {r.play_key: r.deliveries for r in once.collect()} == {101: 2, 102: 1, None: 1} and once.count() == 3
+    monkeypatch.setattr(FR, "FEW_KEYS", 0)
+    assert rows(FR.latest_deliveries(table, FR.superseded_plays(table))) == rows(once)
+
+
 def test_placeholder_plays_find_their_game(spark):
     games = spark.createDataFrame([
         (i, 2010, 1, "REG", dt.date(2010, 9, d), None, home, away, "x", None) for i, d, home, away in [
