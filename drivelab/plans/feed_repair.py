@@ -25,12 +25,14 @@ def superseded_plays(plays: DataFrame) -> DataFrame:
 
     Only plays delivered under several keys take part after a first count over narrow rows.
     """
-    keys = plays.select(*PLAY_PLACE, "play_key", "ingested_at").distinct()
+    ensure_checkpoint_dir(plays.sparkSession)
+    keys = plays.select(*PLAY_PLACE, "play_key", "ingested_at")
     latest = keys.groupBy(*PLAY_PLACE).agg(
         F.max(F.struct("ingested_at", "play_key")).alias("latest"), F.min("play_key").alias("least"),
-        F.max("play_key").alias("greatest")).where("least < greatest")
-    return keys.join(latest, list(PLAY_PLACE)).where("play_key != latest.play_key").select(
-        "play_key", F.col("latest.play_key").alias("replaced_by")).distinct()
+        F.max("play_key").alias("greatest")).where("least < greatest").select(
+        *PLAY_PLACE, F.col("latest.play_key").alias("replaced_by")).checkpoint()
+    return keys.join(sized(latest, FEW_KEYS), list(PLAY_PLACE)).where("play_key != replaced_by").select(
+        "play_key", "replaced_by").distinct()
 
 
 def latest_deliveries(plays: DataFrame, superseded: DataFrame) -> DataFrame:
