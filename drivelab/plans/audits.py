@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from drivelab.config import DEFAULT_EXCLUDED_PLAY_TYPES
 from drivelab.functions.columns import field_bucket
+from drivelab.operators.joins import sized
+from drivelab.session import ensure_checkpoint_dir
 from drivelab.sources.schemas import PRO_COLUMNS, PRO_INT_COLUMNS
 
 
@@ -185,14 +187,20 @@ def play_type_spelling_report(raw: DataFrame, excluded: Sequence[str] = DEFAULT_
 VALIDATION_RULES = ("missing order key", "missing drive", "not a whole number", "conflicting order key")
 
 
+# Places in the order that several plays claim: up to this many, some 100 MB, are sent to every task.
+CONFLICT_ROWS = 2_000_000
+
+
 def validate_plays(raw: DataFrame, columns: Sequence[str] = PRO_INT_COLUMNS) -> DataFrame:
     """Raw plays with ``rules``: the names of the validation rules each row breaks (empty when valid)."""
     key = ["season", "game_id", "play_seq"]
+    ensure_checkpoint_dir(raw.sparkSession)
     rows = raw.select(*PRO_COLUMNS)
-    conflicts = (
-        _distinct_rows(rows).groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
-        .where(F.col("__versions") >= 2).select(*key, F.lit(True).alias("__conflict"))
-    )
+    # Two rows differ if their hashes do.  Only hashes are shuffled; they also tell which values are null.
+    content = [*PRO_COLUMNS, *(F.col(c).isNull() for c in PRO_COLUMNS)]
+    hashes = rows.select(*key, F.xxhash64(*content).alias("__a"), F.xxhash64(F.lit(1), *content).alias("__b"))
+    differ = (F.min("__a") != F.max("__a")) | (F.min("__b") != F.max("__b"))
+    conflicts = sized(hashes.groupBy(*key).agg(differ.alias("__conflict")).where("__conflict").checkpoint(), CONFLICT_ROWS)
     not_whole = F.lit(False)
     for c in columns:
         x = F.col(c)

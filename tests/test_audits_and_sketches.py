@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from drivelab import studies
+from drivelab.plans import audits
+from drivelab.sources.schemas import RAW_PRO_PLAYS
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,13 @@ def test_drive_length_quantiles(spark, small):
     for r in got:
         assert r.drives == len(lengths[r.BD_drive])
         assert _rank_ok(lengths[r.BD_drive], r.value, r.p, 0.01 * r.drives + 1e-9)
+
+
+def test_conflicts_are_found_without_moving_whole_plays(spark, capsys):
+    # Made-up plays: those of position 1 differ in which value is missing, those of 2 are equal, NaN included.
+    rows = [{"season": 2010, "game_id": "g", "play_seq": seq, "drive": 1.0, **more} for seq, more in (
+        (1, {"down": 1.0}), (1, {"ydstogo": 1.0}), (2, {"down": math.nan, "safety": 0.0}), (2, {"down": math.nan, "safety": -0.0}))]
+    checked = audits.validate_plays(spark.createDataFrame(rows, RAW_PRO_PLAYS))
+    checked.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted((r.play_seq, r.rules) for r in checked.collect()) == [(1, ["conflicting order key"])] * 2 + [(2, [])] * 2
